@@ -69,11 +69,13 @@ class Transitions:
     edges: DataFrame
     salts: DataFrame | None
     keys: tuple[str, ...]
+    source: DataFrame | None = None
 
     def release(self) -> None:
         self.edges.unpersist()
-        if self.salts is not None:
-            self.salts.unpersist()
+        for df in (self.salts, self.source):
+            if df is not None:
+                df.unpersist()
 
 
 def weighted_pairs(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -111,17 +113,21 @@ def prepare_transitions(
     if dst_filter is not None:
         pairs = pairs.where(dst_filter)
     pairs = pairs.persist(StorageLevel.MEMORY_AND_DISK)
+    # One pass over the pairs gives both the even share per partition and the
+    # largest fan-out; hot sources are only looked for when one exceeds it.
+    stats = pairs.agg(F.count("*").alias("total"), F.max("fanout").alias("widest")).first()
     if hot_threshold is None:
-        total = pairs.count()
-        hot_threshold = max(100_000, math.ceil(total / parts))
-    hot = (
-        pairs.where(F.col("fanout") > hot_threshold)
-        .select(*k, "src", "fanout")
-        .distinct()
-        .select(*k, "src", F.ceil(F.col("fanout") / F.lit(hot_threshold)).cast("int").alias("n_salts"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    n_hot = hot.count()
+        hot_threshold = max(100_000, math.ceil((stats["total"] or 0) / parts))
+    n_hot = 0
+    if (stats["widest"] or 0) > hot_threshold:
+        hot = (
+            pairs.where(F.col("fanout") > hot_threshold)
+            .select(*k, "src", "fanout")
+            .distinct()
+            .select(*k, "src", F.ceil(F.col("fanout") / F.lit(hot_threshold)).cast("int").alias("n_salts"))
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
+        n_hot = hot.count()
     links = pairs.select(*k, "src", "dst", "weight")
     if self_pairs is not None:
         links = links.unionByName(
@@ -148,10 +154,10 @@ def prepare_transitions(
         .sortWithinPartitions(*k, "src", "salt")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    laid_out.count()
-    pairs.unpersist()
-    hot.unpersist()
-    return Transitions(laid_out, salts, tuple(k))
+    if n_hot:
+        laid_out.count()
+        hot.unpersist()
+    return Transitions(laid_out, salts, tuple(k), pairs)
 
 
 def propagate_step(trans: Transitions, ranks: DataFrame, carry: Sequence[str] = (), previous: bool = False) -> DataFrame:
@@ -230,7 +236,7 @@ def pagerank(
     iterations: int = DEFAULT_ITERATIONS,
     damping: float = DEFAULT_DAMPING,
     n: int | None = None,
-    checkpoint_every: int = 5,
+    checkpoint_every: int = 2,
     hot_threshold: int | None = None,
     start: DataFrame | None = None,
     start_step: int = 0,
