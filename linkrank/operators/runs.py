@@ -89,7 +89,8 @@ def successful(timings: DataFrame) -> DataFrame:
 
 def runs_summary(timings: DataFrame) -> DataFrame:
     """Count, min, max, mean and exact median of successful seconds per
-    (algorithm, dataset, workers); null workers form their own group.
+    (algorithm, dataset, workers); null workers form their own group. `runs`
+    counts every successful row; the statistics skip rows without seconds.
 
     The median is taken from a distributed numbering of each group's sorted
     seconds, so no group's values are ever gathered in one place."""
@@ -99,27 +100,28 @@ def runs_summary(timings: DataFrame) -> DataFrame:
         F.min("seconds").alias("min_seconds"),
         F.max("seconds").alias("max_seconds"),
         F.avg("seconds").alias("mean_seconds"),
+        F.count("seconds").alias("_valued"),
     )
-    keyed = ok.withColumn("_cfg", F.struct(*[F.col(c) for c in CONFIG]))
+    keyed = ok.where(F.col("seconds").isNotNull()).withColumn("_cfg", F.struct(*[F.col(c) for c in CONFIG]))
     pos = ordered_positions(
         keyed.select("_cfg", F.col("seconds"), F.col("run_id").alias("id")),
         [F.col("seconds").asc(), F.col("id").asc()],
         ["_cfg"],
         "_pos",
     )
-    sizes = stats.select(F.struct(*[F.col(c) for c in CONFIG]).alias("_cfg"), "runs")
+    sizes = stats.select(F.struct(*[F.col(c) for c in CONFIG]).alias("_cfg"), "_valued")
     middle = (
         pos.join(sizes, "_cfg")
         .where(
-            (F.col("_pos") == F.floor((F.col("runs") + 1) / 2))
-            | (F.col("_pos") == F.ceil((F.col("runs") + 1) / 2))
+            (F.col("_pos") == F.floor((F.col("_valued") + 1) / 2))
+            | (F.col("_pos") == F.ceil((F.col("_valued") + 1) / 2))
         )
         .groupBy("_cfg")
         .agg(F.avg("seconds").alias("median_seconds"))
         .select(*[F.col(f"_cfg.{c}").alias(c) for c in CONFIG], "median_seconds")
     )
     cond = [stats[c].eqNullSafe(middle[c]) for c in CONFIG]
-    return stats.join(middle, cond).select(
+    return stats.join(middle, cond, "left").select(
         *[stats[c] for c in CONFIG],
         F.col("runs").cast("bigint"),
         "min_seconds",

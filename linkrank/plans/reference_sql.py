@@ -383,12 +383,14 @@ SELECT src, dst, count(*)::BIGINT AS multiplicity, min(harvested_at) AS first_ha
 APPLY_ARTICLE_UPDATES_SQL = """
 WITH base AS (SELECT article_id, max(title) AS title FROM articles GROUP BY article_id),
 winners AS (
-  SELECT article_id, arg_max(change, (changed_at, change = 'delete', title)) AS change,
-         arg_max(title, (changed_at, change = 'delete', title)) AS title
-  FROM (SELECT DISTINCT * FROM article_updates) GROUP BY article_id
+  SELECT article_id, w.d AS is_delete, w.title AS title FROM (
+    SELECT article_id,
+           max(struct_pack(t := changed_at, d := change = 'delete', nn := title IS NOT NULL, title := title)) AS w
+    FROM article_updates GROUP BY article_id
+  )
 )
 SELECT b.article_id, b.title FROM base b WHERE b.article_id NOT IN (SELECT article_id FROM winners)
-UNION ALL SELECT article_id, title FROM winners WHERE change = 'upsert'"""
+UNION ALL SELECT article_id, title FROM winners WHERE NOT is_delete"""
 
 STREAMING_CITATION_COUNTS_SQL = """
 SELECT dst, count(*)::BIGINT AS citations, max(harvested_at) AS last_harvested FROM citations GROUP BY dst"""
@@ -453,11 +455,11 @@ FROM timings WHERE status = 'ok' GROUP BY ALL"""
 
 LATEST = """
 latest AS (
-  SELECT algorithm, dataset, workers,
-         arg_max(run_id, (started_at, run_id)) AS run_id,
-         max(started_at) AS started_at,
-         arg_max(seconds, (started_at, run_id)) AS seconds
-  FROM timings WHERE status = 'ok' GROUP BY ALL
+  SELECT algorithm, dataset, workers, w.run_id, w.started_at, w.seconds FROM (
+    SELECT algorithm, dataset, workers,
+           max(struct_pack(started_at := started_at, run_id := run_id, seconds := seconds)) AS w
+    FROM timings WHERE status = 'ok' GROUP BY ALL
+  )
 )"""
 
 LATEST_RUN_PER_CONFIG_SQL = "WITH " + LATEST + " SELECT * FROM latest"
