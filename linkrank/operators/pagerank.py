@@ -241,13 +241,15 @@ def pagerank(
     start: DataFrame | None = None,
     start_step: int = 0,
     on_checkpoint=None,
+    after_step=None,
 ) -> DataFrame:
     """Rank the vertices of `graph` in one of the five modes; returns
     (`*keys`, `id`, `rank`), materialized in the checkpoint folder.
 
     `n` overrides N (unkeyed graphs only). `start` and `start_step` resume a
     run from saved ranks; `on_checkpoint(step, ranks)` is called after every
-    checkpoint, for jobs that keep their own saved state.
+    checkpoint, for jobs that keep their own saved state, and
+    `after_step(step)` after every step.
     """
     _check_mode(mode)
     if iterations < 0:
@@ -338,6 +340,8 @@ def pagerank(
             ranks = ckpt.step(ranks, step, last)
             if on_checkpoint is not None and (last or step % ckpt.every == 0):
                 on_checkpoint(step, ranks.select(*k, "id", "rank"))
+            if after_step is not None:
+                after_step(step)
 
         result = ranks.select(*k, "id", "rank")
         if mode == "normalized":

@@ -203,11 +203,13 @@ def failed_run_report(timings: DataFrame) -> DataFrame:
 
 def runtime_model(timings: DataFrame, shapes: DataFrame) -> DataFrame:
     """Least-squares fit of seconds = a + b / c per (algorithm, dataset), with
-    c the total virtual CPUs of the run's cluster shape. Pairs whose runs all
+    c the total virtual CPUs of the run's cluster shape; runs without seconds
+    cannot be fitted and are not training rows. Pairs whose runs all
     used one cluster size are left out; r2 = 1 - residual / total sum of
     squares, null when all seconds are equal."""
     train = (
         successful(timings)
+        .where(F.col("seconds").isNotNull())
         .join(cluster_vcpus(shapes), F.col("workers") == F.col("label"))
         .select("algorithm", "dataset", F.col("seconds").alias("y"), (F.lit(1.0) / F.col("vcpus")).alias("x"))
     )

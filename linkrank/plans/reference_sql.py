@@ -488,7 +488,7 @@ FROM timings GROUP BY ALL"""
 MODEL = """
 train AS (
   SELECT t.algorithm, t.dataset, t.seconds AS y, 1.0e0 / (c.workers * c.vcpus_per_worker) AS x
-  FROM timings t JOIN cluster_shapes c ON c.label = t.workers WHERE t.status = 'ok'
+  FROM timings t JOIN cluster_shapes c ON c.label = t.workers WHERE t.status = 'ok' AND t.seconds IS NOT NULL
 ),
 fit AS (
   SELECT algorithm, dataset, regr_intercept(y, x) AS a, regr_slope(y, x) AS b, count(*) AS rows,

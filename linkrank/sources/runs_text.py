@@ -68,11 +68,17 @@ def read_run_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame
     ).select("file", (F.col("pos") + 1).cast("int").alias("line_no"), "value")
 
 
+def _field(col: str) -> F.Column:
+    """A field as written: a missing value leaves its place empty, so the
+    fields after it keep their positions."""
+    value = java_double_string(F.col(col)) if col == "seconds" else F.col(col)
+    return F.coalesce(value, F.lit(""))
+
+
 def run_line(runs: DataFrame) -> DataFrame:
     """Tuple-form lines: four fields, or three when `workers` is null. Seconds
     are written as the shortest decimal that reads back to the same double."""
-    seconds = java_double_string(F.col("seconds"))
-    body = F.concat_ws(",", F.col("algorithm"), seconds, F.col("dataset"), F.col("workers"))
+    body = F.concat_ws(",", _field("algorithm"), _field("seconds"), _field("dataset"), F.col("workers"))
     return runs.select(F.concat(F.lit("("), body, F.lit(")")).alias("value"))
 
 
@@ -87,6 +93,6 @@ def write_runs_csv(runs: DataFrame, path: str, mode: str = "overwrite") -> DataF
     """Write headerless `algorithm,seconds,dataset` lines, without quoting or
     workers, replacing earlier output by default. Returns the lines as read
     back."""
-    line = F.concat_ws(",", F.col("algorithm"), java_double_string(F.col("seconds")), F.col("dataset"))
+    line = F.concat_ws(",", _field("algorithm"), _field("seconds"), _field("dataset"))
     runs.select(line.alias("value")).repartition(1).write.mode(mode).text(path)
     return runs.sparkSession.read.text(path)

@@ -69,9 +69,12 @@ def apply_changes_stream(spark: SparkSession, articles: DataFrame, updates: Data
     return spark.read.parquet(_version_path(root, "articles", versions[-1]))
 
 
-def streaming_article_updates(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def streaming_article_updates(
+    spark: SparkSession, data_dir: str, root: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Apply the article change feed as a stream to the article table."""
     root = root or work_path(spark, "article-stream")
     articles = read_table(spark, data_dir, "articles").select("article_id", "title")
-    updates = stream_table(spark, data_dir, "article_updates").select("article_id", "title", "change", "changed_at")
+    updates = stream_table(spark, data_dir, "article_updates", max_files_per_trigger)
+    updates = updates.select("article_id", "title", "change", "changed_at")
     return apply_changes_stream(spark, articles, updates, root)

@@ -73,25 +73,33 @@ def daily_citations_stream(citations: DataFrame) -> DataFrame:
 
 
 def streaming_citation_counts(
-    spark: SparkSession, data_dir: str, output: str | None = None, checkpoint: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    checkpoint: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Keep citation counts per cited id current over the citation stream;
     returns the published table."""
     root = work_path(spark, "citation-counts")
     output = output or f"{root}/table"
-    stream = stream_table(spark, data_dir, "citations")
+    stream = stream_table(spark, data_dir, "citations", max_files_per_trigger)
     writer = citation_counts_stream(stream).writeStream.outputMode("complete").foreachBatch(publish_each_batch(output))
     run_until_caught_up(writer, checkpoint or f"{root}/checkpoint")
     return read_latest(spark, output)
 
 
 def streaming_daily_citations(
-    spark: SparkSession, data_dir: str, output: str | None = None, checkpoint: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    checkpoint: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Keep daily citation counts per cited id current, late rows included."""
     root = work_path(spark, "daily-citations")
     output = output or f"{root}/table"
-    stream = stream_table(spark, data_dir, "citations")
+    stream = stream_table(spark, data_dir, "citations", max_files_per_trigger)
     writer = daily_citations_stream(stream).writeStream.outputMode("complete").foreachBatch(publish_each_batch(output))
     run_until_caught_up(writer, checkpoint or f"{root}/checkpoint")
     return read_latest(spark, output)

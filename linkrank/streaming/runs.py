@@ -41,10 +41,13 @@ def ingest_run_lines(lines: DataFrame, root: str) -> None:
     run_until_caught_up(lines.writeStream.foreachBatch(ingest), f"{root}/checkpoint")
 
 
-def streaming_run_log_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def streaming_run_log_ingest(
+    spark: SparkSession, data_dir: str, root: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Ingest the run-log lines as a stream; returns the typed run table."""
     root = root or work_path(spark, "run-ingest")
-    ingest_run_lines(stream_table(spark, data_dir, "run_log_lines").select("file", "line_no", "value"), root)
+    lines = stream_table(spark, data_dir, "run_log_lines", max_files_per_trigger)
+    ingest_run_lines(lines.select("file", "line_no", "value"), root)
     if not path_exists(spark, f"{root}/records"):
         return spark.createDataFrame([], "file string, line_no int, algorithm string, seconds double, dataset string, workers string")
     return spark.read.parquet(f"{root}/records").select("file", "line_no", *RUN_COLUMNS)
