@@ -509,6 +509,21 @@ SELECT m.algorithm, m.dataset, c.label, (c.workers * c.vcpus_per_worker)::INT AS
 FROM model m, cluster_shapes c"""
 
 
+MONTHLY_RANK_SNAPSHOTS_SQL = (
+    """WITH RECURSIVE
+months AS (SELECT m.range AS k, make_timestamptz(2024 + m.range // 12, m.range % 12 + 1, 1, 0, 0, 0, 'UTC') AS cutoff
+           FROM range(1, 13) m),
+g_e AS (SELECT months.k, c.src, c.dst FROM citations c JOIN months ON c.harvested_at < months.cutoff),
+g_n AS (SELECT months.k, (SELECT count(*) FROM articles)::DOUBLE AS n FROM months),
+g_v AS (SELECT months.k, a.article_id AS id FROM articles a, months UNION SELECT k, src FROM g_e UNION SELECT k, dst FROM g_e),"""
+    + ranks_cte("standard", "r_standard")
+    + """
+SELECT make_date(2024, k::INT, 1) AS month, position::INT AS position, id, rank FROM ("""
+    + _top("SELECT k, id, rank FROM r_standard", 10, "k")
+    + ")"
+)
+
+
 def reference_sql() -> dict[str, str]:
     """Job name -> SQL stating its result."""
     return {
@@ -533,6 +548,7 @@ def reference_sql() -> dict[str, str]:
         "rank_graph_file": RANK_GRAPH_FILE_SQL,
         "rank_by_algorithm_group": RANK_BY_ALGORITHM_GROUP_SQL,
         "rank_all_datasets": RANK_ALL_DATASETS_SQL,
+        "monthly_rank_snapshots": MONTHLY_RANK_SNAPSHOTS_SQL,
         "read_edges": READ_EDGES_SQL,
         "read_vertices": READ_VERTICES_SQL,
         "bad_graph_lines": BAD_GRAPH_LINES_SQL,
