@@ -60,8 +60,9 @@ def _partitions(spark) -> int:
 class Transitions:
     """Weighted edge pairs laid out for the loop.
 
-    `edges` holds (`*keys`, `src`, `salt`, `dst`, `weight`), hash-partitioned
-    and sorted on (`*keys`, `src`, `salt`) and persisted; `salts` holds
+    `edges` holds (`*keys`, `src`, `dst`, `weight`) plus `salt` when some
+    sources are hot, hash-partitioned and sorted on (`*keys`, `src`[, `salt`])
+    and persisted; `salts` holds
     (`*keys`, `src`, `salts`) for hot sources only, at most one row per
     partition of the edge table.
     """
@@ -146,16 +147,22 @@ def prepare_transitions(
         salts = hot.select(*k, "src", F.sequence(F.lit(0), F.col("n_salts") - 1).alias("salts"))
         salts = salts.persist(StorageLevel.MEMORY_AND_DISK)
         salts.count()
+        layout = [*k, "src", "salt"]
     else:
-        salted = links.select(*k, "src", F.lit(0).alias("salt"), "dst", "weight")
+        # Without hot sources the join key is the source alone; a constant
+        # salt would be folded into a filter and break the co-partitioning.
+        salted = links
         salts = None
+        layout = [*k, "src"]
     laid_out = (
-        salted.repartition(parts, *k, "src", "salt")
-        .sortWithinPartitions(*k, "src", "salt")
+        salted.repartition(parts, *layout)
+        .sortWithinPartitions(*layout)
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    # Materialized now, so that every step's plan sees its partitioning and
+    # joins to it without moving the edges again.
+    laid_out.count()
     if n_hot:
-        laid_out.count()
         hot.unpersist()
     return Transitions(laid_out, salts, tuple(k), pairs)
 
@@ -167,18 +174,21 @@ def propagate_step(trans: Transitions, ranks: DataFrame, carry: Sequence[str] =
     rank as `prev`."""
     k = list(trans.keys)
     src_ranks = ranks.select(*k, F.col("id").alias("src"), "rank", *carry)
-    if trans.salts is None:
-        src_ranks = src_ranks.withColumn("salt", F.lit(0))
-    else:
-        src_ranks = src_ranks.join(F.broadcast(trans.salts), [*k, "src"], "left").select(
+    on = [*k, "src"]
+    if trans.salts is not None:
+        src_ranks = src_ranks.join(F.broadcast(trans.salts), on, "left").select(
             *k,
             "src",
             "rank",
             *carry,
             F.explode(F.coalesce(F.col("salts"), F.array(F.lit(0)))).alias("salt"),
         )
+        on = [*k, "src", "salt"]
     extra = [F.when(F.col("weight") == 0.0, F.col("rank")).alias("prev")] if previous else []
-    return trans.edges.join(src_ranks, [*k, "src", "salt"]).select(
+    # The cached edges stay where they are; the rank table (one row per
+    # vertex) moves to them, or is broadcast when adaptive execution finds it
+    # under the broadcast size limit.
+    return trans.edges.join(src_ranks, on).select(
         *k, F.col("dst").alias("id"), (F.col("rank") * F.col("weight")).alias("c"), *carry, *extra
     )
 
