@@ -9,18 +9,24 @@ from __future__ import annotations
 import itertools
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.operators.graph import Graph, edge_weights, vertex_ids
 from linkrank.operators.ordering import average_positions, top_k_per_key
-from linkrank.operators.pagerank import DEFAULT_DAMPING, MODES, pagerank
+from linkrank.operators.pagerank import DEFAULT_DAMPING, MODES, pagerank, weighted_pairs
 
 
 def rank_all_modes(graph: Graph, modes: Sequence[str] = MODES, **options) -> DataFrame:
-    """(`mode`, `id`, `rank`) for every requested mode. Each mode's ranks are
+    """(`mode`, `id`, `rank`) for every requested mode. The weighted edge
+    pairs are computed once for all modes, and each mode's ranks are
     materialized by its own loop, so the union only reads saved results."""
-    parts = [pagerank(graph, m, **options).select(F.lit(m).alias("mode"), "id", "rank") for m in modes]
+    pairs = weighted_pairs(graph.edges, graph.keys).persist(StorageLevel.MEMORY_AND_DISK)
+    parts = [
+        pagerank(graph, m, pairs=pairs, **options).select(F.lit(m).alias("mode"), "id", "rank") for m in modes
+    ]
+    pairs.unpersist()
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -97,6 +97,7 @@ def prepare_transitions(
     dst_filter: Column | None = None,
     hot_threshold: int | None = None,
     self_pairs: DataFrame | None = None,
+    pairs: DataFrame | None = None,
 ) -> Transitions:
     """Weight the edges once, split hot sources, partition and persist.
 
@@ -106,14 +107,17 @@ def prepare_transitions(
     that does not count in any out-degree: weight 0 keeps a vertex in the rank
     table every step, weight 1 passes its whole rank to itself. A source is
     hot when it has more pairs than `hot_threshold`, by default an even share
-    of one partition (pairs / partitions, at least 100,000)."""
+    of one partition (pairs / partitions, at least 100,000). `pairs` passes
+    in the output of `weighted_pairs` when several runs share one graph."""
     spark = edges.sparkSession
     k = list(keys)
     parts = _partitions(spark)
-    pairs = weighted_pairs(edges, k)
+    owned = pairs is None
+    if pairs is None:
+        pairs = weighted_pairs(edges, k)
     if dst_filter is not None:
         pairs = pairs.where(dst_filter)
-    pairs = pairs.persist(StorageLevel.MEMORY_AND_DISK)
+    pairs = pairs.persist(StorageLevel.MEMORY_AND_DISK) if owned else pairs
     # One pass over the pairs gives both the even share per partition and the
     # largest fan-out; hot sources are only looked for when one exceeds it.
     stats = pairs.agg(F.count("*").alias("total"), F.max("fanout").alias("widest")).first()
@@ -164,7 +168,7 @@ def prepare_transitions(
     laid_out.count()
     if n_hot:
         hot.unpersist()
-    return Transitions(laid_out, salts, tuple(k), pairs)
+    return Transitions(laid_out, salts, tuple(k), pairs if owned else None)
 
 
 def propagate_step(trans: Transitions, ranks: DataFrame, carry: Sequence[str] = (), previous: bool = False) -> DataFrame:
@@ -252,6 +256,7 @@ def pagerank(
     start_step: int = 0,
     on_checkpoint=None,
     after_step=None,
+    pairs: DataFrame | None = None,
 ) -> DataFrame:
     """Rank the vertices of `graph` in one of the five modes; returns
     (`*keys`, `id`, `rank`), materialized in the checkpoint folder.
@@ -259,7 +264,8 @@ def pagerank(
     `n` overrides N (unkeyed graphs only). `start` and `start_step` resume a
     run from saved ranks; `on_checkpoint(step, ranks)` is called after every
     checkpoint, for jobs that keep their own saved state, and
-    `after_step(step)` after every step.
+    `after_step(step)` after every step. `pairs` is the graph's cached
+    `weighted_pairs`, for callers that rank one graph in several modes.
     """
     _check_mode(mode)
     if iterations < 0:
@@ -322,7 +328,9 @@ def pagerank(
         members = None
     self_weight = 1.0 if mode == "self_retaining" else 0.0
     self_pairs = None if members is None else members.select(*k, "id", F.lit(self_weight).alias("weight"))
-    trans = prepare_transitions(edges, k, dst_filter, hot_threshold, self_pairs)
+    if pairs is not None and k and mode == "dense":
+        pairs = attach_n(pairs).where((F.col("dst") >= 0) & (F.col("dst") < F.col("n"))).drop("n")
+    trans = prepare_transitions(edges, k, dst_filter, hot_threshold, self_pairs, pairs)
 
     if start is not None:
         ranks = with_teleport(start, F.col("rank"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators import approx, compare, graph as g, quality
-from linkrank.operators.ordering import sort_ranks, top_k, with_labels
+from linkrank.operators.ordering import sort_ranks, top_k, top_k_per_key, with_labels
 from linkrank.operators.pagerank import MODES, pagerank, propagate
 from linkrank.sources.graph_text import write_graph_text
 from linkrank.sources.storage import work_path
@@ -113,15 +113,8 @@ def top_ranked_labeled(spark: SparkSession, data_dir: str, k: int = 3) -> DataFr
 def rank_suite(spark: SparkSession, data_dir: str, modes=MODES, k: int = 3) -> DataFrame:
     """The k best ids of every mode, on one loaded corpus graph."""
     graph = load_corpus(spark, data_dir)
-    n = graph.vertex_count()
-    parts = [
-        top_k(pagerank(graph, m, n=n), k).select(F.lit(m).alias("mode"), "position", "id", "rank")
-        for m in modes
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    mode_ranks = compare.rank_all_modes(graph, modes, n=graph.vertex_count())
+    return top_k_per_key(mode_ranks, ["mode"], k).select("mode", "position", "id", "rank")
 
 
 def rank_corpus(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 
 from linkrank.operators.graph import Graph, graph_counts
 from linkrank.operators.ordering import top_k, top_k_per_key, with_labels
-from linkrank.operators.pagerank import DEFAULT_DAMPING, DEFAULT_ITERATIONS, MODES, pagerank
+from linkrank.operators.pagerank import DEFAULT_DAMPING, DEFAULT_ITERATIONS, MODES, pagerank, weighted_pairs
 from linkrank.operators.quality import graph_shape
 from linkrank.sources import graph_text
 from linkrank.sources.runs_text import read_run_files, read_runs, write_runs_csv, write_runs_text
-from linkrank.sources.storage import work_path
+from linkrank.sources.storage import path_exists, work_path
 from linkrank.sources.tables import graph_lines
 
 log = logging.getLogger(__name__)
@@ -83,17 +83,20 @@ def rank_parsed_graph(
     labels (`mode`, `position`, `id`, `label`, `rank`) and the seconds each
     mode took."""
     n = graph.vertex_count()
+    pairs = weighted_pairs(graph.edges).persist(StorageLevel.MEMORY_AND_DISK)
     seconds = []
     tops = []
     for mode in modes:
         started = time.perf_counter()
-        ranks = pagerank(graph, mode, iterations=iterations, damping=damping, n=n)
+        ranks = pagerank(graph, mode, iterations=iterations, damping=damping, n=n, pairs=pairs)
         seconds.append((mode, time.perf_counter() - started))
         top = with_labels(top_k(ranks, k), graph.vertices)
         tops.append(top.select(F.lit(mode).alias("mode"), "position", "id", "label", "rank"))
     result = tops[0]
     for t in tops[1:]:
         result = result.unionByName(t)
+    result = result.checkpoint(eager=True)
+    pairs.unpersist()
     return result, seconds
 
 
@@ -110,7 +113,6 @@ def rank_graph_lines(
     counts = graph_counts(graph).first()
     log.info("graph has %d vertex rows and %d edge rows", counts["vertex_rows"], counts["edge_rows"])
     top, seconds = rank_parsed_graph(graph, modes, k, damping, iterations)
-    top = top.checkpoint(eager=True)
     release(graph)
     spark = lines.sparkSession
     runs = spark.createDataFrame(
@@ -166,8 +168,6 @@ def cluster_rank_job(
     distributed mode, write one tuple-form record per mode labelled with the
     cluster into a single file under `output` (which must not exist), and
     return the records as read back."""
-    from linkrank.sources.storage import path_exists
-
     output = output or work_path(spark, "cluster-runs")
     if path_exists(spark, output):
         raise FileExistsError(f"output folder {output} already exists")
