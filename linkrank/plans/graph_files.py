@@ -150,9 +150,10 @@ def rank_by_algorithm_group(
     dataset: str = DEFAULT_DATASET,
     log_path: str | None = None,
 ) -> DataFrame:
-    """Rank one graph file with the modes of an algorithm or group name, as
-    the original command line chose them. Unknown names fail before any data
-    is read."""
+    """Rank one graph file with the modes named by an algorithm or group name
+    (`distributed_custom`, `dense`, `normalized`, `standard`,
+    `single_machine`, `distributed`, `all`). Unknown names fail before any
+    data is read."""
     modes = algorithm_modes(name, dataset)
     return rank_graph_file(spark, data_dir, dataset, modes, log_path=log_path)
 
