@@ -27,7 +27,8 @@ from linkrank.operators.graph import (
     vertex_ids,
     with_self_links,
 )
-from linkrank.operators.ordering import sort_ranks, top_k, top_k_per_key, with_labels
+from linkrank.operators.compare import rank_all_modes, rank_suite
+from linkrank.operators.ordering import sort_ranks, top_k, top_k_labeled, top_k_per_key, with_labels
 from linkrank.operators.pagerank import (
     MODES,
     pagerank,
@@ -54,6 +55,8 @@ __all__ = [
     "pagerank_textbook",
     "pagerank_until_converged",
     "propagate",
+    "rank_all_modes",
+    "rank_suite",
     "read_edges",
     "read_graph_text",
     "read_run_files",
@@ -61,6 +64,7 @@ __all__ = [
     "read_vertices",
     "sort_ranks",
     "top_k",
+    "top_k_labeled",
     "top_k_per_key",
     "vertex_ids",
     "with_labels",

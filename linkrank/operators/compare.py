@@ -174,3 +174,10 @@ def rank_invariant_checks(graph: Graph, mode_ranks: DataFrame, damping: float =
         ("self_retaining_covers_range", get("self_retaining", "in_range") == n),
     ]
     return graph.spark.createDataFrame(checks, "check string, passed boolean")
+
+
+def rank_suite(graph: Graph, modes: Sequence[str] = MODES, k: int = 3, **options) -> DataFrame:
+    """Run several modes on one loaded graph and return the k best ids of
+    each: (`mode`, `position`, `id`, `rank`)."""
+    mode_ranks = rank_all_modes(graph, modes, **options)
+    return top_k_per_key(mode_ranks, ["mode"], k).select("mode", "position", "id", "rank")

@@ -101,3 +101,9 @@ def average_positions(df: DataFrame, score: str, keys: Sequence[str] = (), name:
     pos = ordered_positions(df, [F.col(score).asc(), F.col("id").asc()], k, "_pos")
     ties = pos.groupBy(*k, score).agg(((F.min("_pos") + F.max("_pos")) / 2.0).alias(name))
     return pos.drop("_pos").join(ties, [*k, score])
+
+
+def top_k_labeled(ranks: DataFrame, vertices: DataFrame, k: int = 3) -> DataFrame:
+    """The k best ids with their positions and the title of each id itself:
+    (`position`, `id`, `label`, `rank`)."""
+    return with_labels(top_k(ranks, k), vertices).select("position", "id", "label", "rank")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators import approx, compare, graph as g, quality
-from linkrank.operators.ordering import sort_ranks, top_k, top_k_per_key, with_labels
+from linkrank.operators.ordering import sort_ranks, top_k, top_k_labeled
 from linkrank.operators.pagerank import MODES, pagerank, propagate
 from linkrank.sources.graph_text import write_graph_text
 from linkrank.sources.storage import work_path
@@ -106,15 +106,13 @@ def top_ranked(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
 def top_ranked_labeled(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """The k best standard ranks with the title of each id."""
     graph = load_corpus(spark, data_dir)
-    top = top_k(pagerank(graph, "standard"), k)
-    return with_labels(top, graph.vertices).select("position", "id", "label", "rank")
+    return top_k_labeled(pagerank(graph, "standard"), graph.vertices, k)
 
 
 def rank_suite(spark: SparkSession, data_dir: str, modes=MODES, k: int = 3) -> DataFrame:
     """The k best ids of every mode, on one loaded corpus graph."""
     graph = load_corpus(spark, data_dir)
-    mode_ranks = compare.rank_all_modes(graph, modes, n=graph.vertex_count())
-    return top_k_per_key(mode_ranks, ["mode"], k).select("mode", "position", "id", "rank")
+    return compare.rank_suite(graph, modes, k, n=graph.vertex_count())
 
 
 def rank_corpus(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

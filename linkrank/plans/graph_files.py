@@ -22,7 +22,7 @@ from linkrank.operators.quality import graph_shape
 from linkrank.sources import graph_text
 from linkrank.sources.runs_text import read_run_files, read_runs, write_runs_csv, write_runs_text
 from linkrank.sources.storage import path_exists, work_path
-from linkrank.sources.tables import graph_lines
+from linkrank.sources.tables import graph_lines, read_table
 
 log = logging.getLogger(__name__)
 
@@ -257,3 +257,29 @@ def load_graph_tables(spark: SparkSession, data_dir: str, output: str | None = N
     ).checkpoint(eager=True)
     parsed.unpersist()
     return profile
+
+
+def rank_text_files(
+    spark: SparkSession,
+    data_dir: str,
+    path: str | None = None,
+    k: int = 3,
+    on_error: str = "fail",
+) -> DataFrame:
+    """Rank graph text files read from a folder, the way graphs usually
+    arrive: every file under `path` is one graph, split across tasks like any
+    text input. Without `path`, the article corpus is first exported as graph
+    text (`write_graph_text`) into a new folder and read back from there.
+    Returns the k best articles of each file in standard mode, with titles."""
+    if path is None:
+        path = work_path(spark, "corpus-text")
+        articles = read_table(spark, data_dir, "articles").select("article_id", "title")
+        citations = read_table(spark, data_dir, "citations").select("src", "dst")
+        graph_text.write_graph_text(articles, citations, path)
+    lines = graph_text.read_graph_text(spark, path).select(F.lit(path).alias("folder"), "value")
+    graph = parse_graph(lines, keys=["folder"], on_error=on_error)
+    ranks = pagerank(graph, "standard")
+    top = with_labels(top_k_per_key(ranks, ["folder"], k), graph.vertices, ["folder"])
+    result = top.select("position", "id", "label", "rank").checkpoint(eager=True)
+    release(graph)
+    return result
