@@ -43,3 +43,11 @@ def test_graph_file_filter_reaches_the_scan(spark, small_dir):
     edges = read_edges(graph_lines(spark, small_dir, "graph_s.txt"), on_error="drop")
     text = plan(edges)
     assert "PushedFilters: [IsNotNull(dataset), EqualTo(dataset,graph_s.txt)]" in text
+
+
+def test_top_k_per_key_limits_before_the_shuffle(spark):
+    from linkrank.operators.ordering import top_k_per_key
+
+    df = spark.range(1000).select((F.col("id") % 5).alias("k"), F.col("id"), F.rand(1).alias("rank"))
+    text = plan(top_k_per_key(df, ["k"], 3))
+    assert "WindowGroupLimit" in text and "Partial" in text
