@@ -1,17 +1,22 @@
 """Fixed-step PageRank in five modes, plus converged variants.
 
 All modes share one loop. Each step joins the current ranks to the weighted
-edges on the source id, multiplies, and sums what every target receives;
-some modes add one extra row per vertex before the sum. The modes differ only
-in the start value, the teleport term, the extra rows and a final rescale:
-
-| mode            | start               | teleport  | extra rows each step       | finish            |
-| --------------- | ------------------- | --------- | -------------------------- | ----------------- |
-| standard        | (1-d)/N on V        | (1-d)/N   | 0 for every id in V        | -                 |
-| dense           | (1-d)/N on 0..N-1   | (1-d)/N   | 0 for every id in 0..N-1   | -                 |
-| normalized      | 1 on V              | 1-d       | 0 for every id in V        | ranks sum to |V|  |
-| sparse          | 1/N on citing ids   | (1-d)/N   | none                       | -                 |
-| self_retaining  | m(v)/N              | (1-d)/N   | r(v) for ranked v in 0..N-1| -                 |
+links on the source id, multiplies, and sums what every target receives. The
+modes differ only in the start value, the teleport term, the self links added
+to the cached link table, and a final rescale:
+
+| mode            | start               | teleport  | self links                     | finish            |
+| --------------- | ------------------- | --------- | ------------------------------ | ----------------- |
+| standard        | (1-d)/N on V        | (1-d)/N   | weight 0 for every id in V     | -                 |
+| dense           | (1-d)/N on 0..N-1   | (1-d)/N   | weight 0 for every id in 0..N-1| -                 |
+| normalized      | 1 on V              | 1-d       | weight 0 for every id in V     | ranks sum to |V|  |
+| sparse          | 1/N on citing ids   | (1-d)/N   | none                           | -                 |
+| self_retaining  | m(v)/N              | (1-d)/N   | weight 1 for every id in 0..N-1| -                 |
+
+A weight-0 self link keeps a vertex in the rank table every step (it then
+gets the teleport value even when nothing cites it); a weight-1 self link
+passes the vertex's whole rank to itself. Self links never count in an
+out-degree. With them, a step reads the rank table exactly once.
 
 N is the number of vertex records, V the vertex set (records plus edge
 endpoints), m(v) = [v in 0..N-1] + [v cites something]. No mode redistributes
@@ -25,8 +30,9 @@ row per map task. A source whose pairs exceed an even share of a partition is
 split across several partitions by a salt on the target, and its rank row is
 replicated once per salt through a broadcast of the hot-source table, whose
 size is bounded by the number of partitions. The rank table is checkpointed to
-the session's checkpoint folder every few steps, which cuts the lineage and
-lets the loop resume from shared storage after an executor is lost.
+the session's checkpoint folder every two steps by default, which cuts the
+lineage and lets the loop resume from shared storage after an executor is
+lost.
 """
 
 from __future__ import annotations

@@ -153,3 +153,28 @@ def test_textbook_ranks_sum_to_one(spark):
     for v in r:
         incoming = sum(r[s] / out[s] for s, t in edges if t == v)
         assert r[v] == pytest.approx(0.15 / m + 0.85 * (incoming + dangling / m), rel=1e-9)
+
+
+def test_row_order_and_partitions_change_nothing(spark):
+    rng = random.Random(11)
+    n = 20
+    edges = [(rng.randrange(n), rng.randrange(n)) for _ in range(80)]
+    graph = make_graph(spark, n, edges)
+    shuffled = Graph(
+        graph.vertices.orderBy(F.rand(3)).repartition(3),
+        graph.edges.orderBy(F.rand(5)).repartition(5),
+    )
+    for mode in MODES:
+        a, b = as_dict(pagerank(graph, mode)), as_dict(pagerank(shuffled, mode))
+        assert set(a) == set(b)
+        assert all(b[v] == pytest.approx(a[v], rel=1e-12) for v in a)
+
+
+def test_standard_equals_dense_when_ids_are_exactly_the_range(spark):
+    rng = random.Random(13)
+    n = 15
+    edges = [(rng.randrange(n), rng.randrange(n)) for _ in range(50)]
+    graph = make_graph(spark, n, edges)
+    standard, dense = as_dict(pagerank(graph, "standard")), as_dict(pagerank(graph, "dense"))
+    assert set(standard) == set(dense) == set(range(n))
+    assert all(dense[v] == pytest.approx(standard[v], rel=1e-12) for v in standard)
