@@ -1,10 +1,12 @@
 """Approximate statistics of citations and ranks, cheap enough to run on
 every load.
 
-Sketches are Spark's built-in aggregates: HyperLogLog++ for distinct counts
-(fixed memory per group, insensitive to repeated rows) and the
-Greenwald-Khanna summary behind `percentile_approx` for quantiles. Both merge
-partial results before the shuffle.
+Sketches are Spark's built-in aggregates: HyperLogLog for distinct counts
+(fixed memory per group, insensitive to repeated rows; HyperLogLog++ per
+group, the DataSketches HLL sketch for whole-table counts, whose sketch is one
+compact buffer even at high precision) and the Greenwald-Khanna summary
+behind `percentile_approx` for quantiles. All merge partial results before
+the shuffle.
 """
 
 from __future__ import annotations
@@ -50,14 +52,16 @@ def heavy_cited(citations: DataFrame, share: float = 0.01) -> DataFrame:
     )
 
 
-def approx_vertex_count(graph: Graph, rsd: float = 0.005) -> DataFrame:
+def approx_vertex_count(graph: Graph, lg_config_k: int = 16) -> DataFrame:
     """Estimated |V| and distinct citing ids, and the exact number of edge
-    rows, in one pass over each table without a full distinct."""
+    rows, in one pass over each table without a full distinct. The sketches
+    have 2^lg_config_k buckets (relative standard error about 0.4% at 16)."""
     ids = graph.vertices.select("id", F.lit(0).alias("edge")).unionByName(
         graph.edges.select(F.col("src").alias("id"), F.lit(1).alias("edge"))
     ).unionByName(graph.edges.select(F.col("dst").alias("id"), F.lit(0).alias("edge")))
+    citing = F.when(F.col("edge") == 1, F.col("id"))
     return ids.agg(
-        F.approx_count_distinct("id", rsd).cast("bigint").alias("vertices"),
-        F.approx_count_distinct(F.when(F.col("edge") == 1, F.col("id")), rsd).cast("bigint").alias("citing"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("id", lg_config_k)).cast("bigint").alias("vertices"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(citing, lg_config_k)).cast("bigint").alias("citing"),
         F.sum("edge").cast("bigint").alias("edge_rows"),
     )
