@@ -266,11 +266,12 @@ def rank_text_files(
     k: int = 3,
     on_error: str = "fail",
 ) -> DataFrame:
-    """Rank graph text files read from a folder, the way graphs usually
-    arrive: every file under `path` is one graph, split across tasks like any
-    text input. Without `path`, the article corpus is first exported as graph
-    text (`write_graph_text`) into a new folder and read back from there.
-    Returns the k best articles of each file in standard mode, with titles."""
+    """Rank a graph stored as text files in one folder, the way graphs usually
+    arrive: all files under `path` together form one graph (a graph written
+    by Spark is many part files), split across tasks like any text input.
+    Without `path`, the article corpus is first exported as graph text
+    (`write_graph_text`) into a new folder and read back from there. Returns
+    the k best articles in standard mode, with titles."""
     if path is None:
         path = work_path(spark, "corpus-text")
         articles = read_table(spark, data_dir, "articles").select("article_id", "title")
