@@ -38,11 +38,12 @@ lost.
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from linkrank.operators.graph import Graph, vertex_ids
@@ -416,14 +417,23 @@ def _converge(
                 .groupBy("id")
                 .agg(F.sum("c").alias("s"), F.max("prev").alias("prev"))
                 .select("id", (F.lit(teleport) + F.lit(damping) * F.col("s")).alias("base"), "s", "prev")
-                .checkpoint(eager=True)
             )
-            share = 0.0
+            # The statistics a step needs are observed while it is checkpointed,
+            # so deciding whether to stop costs no extra pass.
+            observed = Observation(f"step-{uuid.uuid4().hex}")
             if spread_dangling:
-                totals = sums.agg(F.sum("prev").alias("p"), F.sum("s").alias("s")).first()
-                share = damping * ((totals["p"] or 0.0) - (totals["s"] or 0.0)) / m
-            new = sums.select("id", (F.col("base") + F.lit(share)).alias("rank"), "prev")
-            change = new.agg(F.max(F.abs(F.col("rank") - F.col("prev")) / F.abs(F.col("prev")))).first()[0]
+                metrics = [F.sum("prev").alias("p"), F.sum("s").alias("s")]
+            else:
+                metrics = [F.max(F.abs(F.col("base") - F.col("prev")) / F.abs(F.col("prev"))).alias("change")]
+            sums = sums.observe(observed, *metrics).checkpoint(eager=True)
+            stats = observed.get
+            if spread_dangling:
+                share = damping * ((stats["p"] or 0.0) - (stats["s"] or 0.0)) / m
+                new = sums.select("id", (F.col("base") + F.lit(share)).alias("rank"), "prev")
+                change = new.agg(F.max(F.abs(F.col("rank") - F.col("prev")) / F.abs(F.col("prev")))).first()[0]
+            else:
+                new = sums.select("id", F.col("base").alias("rank"))
+                change = stats["change"]
             ranks = new.select("id", "rank")
             if change is None or change <= tolerance:
                 return ranks.checkpoint(eager=True), step
