@@ -17,7 +17,6 @@ CHUNK_BYTES = 2_000_000
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-_powers: tuple[np.ndarray, np.ndarray] | None = None
 
 
 def _byte_values() -> tuple[np.ndarray, np.ndarray]:
@@ -34,15 +33,11 @@ def _byte_values() -> tuple[np.ndarray, np.ndarray]:
 _VALUES, _IN_WORD = _byte_values()
 
 
-def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash factor and of its inverse modulo 2^64."""
-    global _powers
-    if _powers is None or len(_powers[0]) < size:
-        size = max(size, CHUNK_BYTES + 1)
-        up, down = np.full(size, _FACTOR), np.full(size, _INVERSE)
-        up[0] = down[0] = 1
-        _powers = np.multiply.accumulate(up), np.multiply.accumulate(down)
-    return _powers
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first powers of the hash factor and of its inverse modulo 2^64."""
+    up, down = np.full(size, _FACTOR), np.full(size, _INVERSE)
+    up[:1] = down[:1] = 1
+    return np.multiply.accumulate(up), np.multiply.accumulate(down)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -69,9 +64,9 @@ def text_chunks(column: pa.Array | pa.ChunkedArray, chunk_bytes: int = CHUNK_BYT
         first = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, powers: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word in a run of texts, and the offsets of each
-    text's words in that list."""
+    text's words in that list. `powers` reach at least as far as `data`."""
     if not len(data):
         return np.empty(0, dtype=np.uint64), np.zeros(len(offsets), dtype=np.int64)
     in_word = _IN_WORD[data]
@@ -82,18 +77,26 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     starts = np.flatnonzero(begins)
     if not len(starts):
         return np.empty(0, dtype=np.uint64), np.zeros(len(offsets), dtype=np.int64)
-    up, down = _power_tables(len(data))
+    up, down = powers
     sums = np.add.reduceat(_VALUES[data] * up[: len(data)], starts)
     return mix(sums * down[starts]), np.searchsorted(starts, offsets)
 
 
+def hashed_chunks(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Runs of texts as by `text_chunks`, each with its `word_hashes`."""
+    powers = _powers(0)
+    for first, data, offsets in text_chunks(column):
+        if len(data) > len(powers[0]):
+            powers = _powers(len(data))
+        yield first, data, offsets, *word_hashes(data, offsets, powers)
+
+
 def shingle_sets(column: pa.Array | pa.ChunkedArray, words: int) -> Iterator[tuple[int, np.ndarray]]:
     """For every text its row and the sorted distinct hashes of its shingles
     of `words` words. A text with fewer words has its whole word sequence as
     its one shingle; a text without words has none."""
     factors = mix(np.arange(1, words + 1, dtype=np.uint64) * _FACTOR) | np.uint64(1)
-    for first, data, offsets in text_chunks(column):
-        hashes, bounds = word_hashes(data, offsets)
+    for first, _, offsets, hashes, bounds in hashed_chunks(column):
         rolled = np.zeros(max(0, len(hashes) - words + 1), dtype=np.uint64)
         for i in range(words):
             rolled += hashes[i : i + len(rolled)] * factors[i]
