@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -58,42 +59,42 @@ def _summaries(words: int):
     return run
 
 
-def _messages(docs: list[int], sets: list[np.ndarray], bits: int) -> Iterator[dict]:
+_MESSAGE = "bucket int, block long, docs binary, known binary, shingles binary, owners binary"
+_REPLY = "block long, docs binary, known binary, owners binary, counts binary"
+
+
+def _messages(block: int, docs: list[int], sets: list[np.ndarray], bits: int) -> pa.RecordBatch:
     """What one block of documents tells about its shingles: for each bucket
-    of the hash range, 32 more bits of every distinct shingle and its owner
-    in the block. A shingle with several owners here needs none: these owners
-    are counted at once, in a message of its own."""
-    sizes = np.array([len(s) for s in sets])
+    of the hash range, 32 more bits of every distinct shingle and its owner's
+    place in the block. A shingle with several owners here names none: these
+    owners are counted at once, and the count goes along with the block's
+    document ids."""
     hashes = np.concatenate(sets) >> np.uint64(32 - bits)
-    order = np.sort((hashes << np.uint64(16)) | np.repeat(np.arange(len(sets), dtype=np.uint64), sizes))
+    places = np.repeat(np.arange(len(sets), dtype=np.uint64), [len(s) for s in sets])
+    order = np.sort((hashes << np.uint64(16)) | places)
     shingle, owner = order >> np.uint64(16), (order & np.uint64(0xFFFF)).astype(np.uint16)
-    first = np.ones(len(shingle), dtype=bool)
-    np.not_equal(shingle[1:], shingle[:-1], out=first[1:])
+    first = np.append(True, shingle[1:] != shingle[:-1])
     alone = first & np.append(first[1:], True)
     known = np.bincount(owner[~alone], minlength=len(docs)).astype(np.int32)
-    ids = np.array(docs, dtype=np.int64)
-    yield {"bucket": int(mix(ids[:1].view(np.uint64))[0] & np.uint64((1 << bits) - 1)), "docs": ids.tobytes(), "shingles": b"", "owners": b"", "known": known.tobytes()}
     shingle, owner = shingle[first], np.where(alone, owner, NO_OWNER).astype(np.uint16)[first]
     bounds = np.searchsorted(shingle, np.arange((1 << bits) + 1, dtype=np.uint64) << np.uint64(32))
-    for bucket, (begin, end) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
-        if end > begin:
-            held = np.unique(owner[begin:end])
-            held = held[held != NO_OWNER]
-            place = np.where(owner[begin:end] == NO_OWNER, NO_OWNER, np.searchsorted(held, owner[begin:end])).astype(np.uint16)
-            yield {
-                "bucket": bucket,
-                "docs": ids[held].tobytes(),
-                "shingles": shingle[begin:end].astype(np.uint32).tobytes(),
-                "owners": place.tobytes(),
-                "known": b"",
-            }
-
-
-_MESSAGE = pa.schema([("bucket", pa.int32()), ("docs", pa.binary()), ("shingles", pa.binary()), ("owners", pa.binary()), ("known", pa.binary())])
+    rows = [(block % (1 << bits), block, np.array(docs, dtype=np.int64).tobytes(), known.tobytes(), b"", b"")]
+    rows += [
+        (bucket, block, b"", b"", shingle[begin:end].astype(np.uint32).tobytes(), owner[begin:end].tobytes())
+        for bucket, (begin, end) in enumerate(zip(bounds[:-1], bounds[1:], strict=True))
+        if end > begin
+    ]
+    types = [pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.binary()]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), types, strict=True)],
+        names=["bucket", "block", "docs", "known", "shingles", "owners"],
+    )
 
 
 def _exchange(words: int, bits: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The same number for the same documents if the task runs again.
+        block = TaskContext.get().partitionId() << 32
         docs: list[int] = []
         sets: list[np.ndarray] = []
         held = 0
@@ -105,39 +106,44 @@ def _exchange(words: int, bits: int):
                     sets.append(own)
                     held += len(own)
                 if held >= BLOCK_SHINGLES or len(docs) >= BLOCK_DOCS:
-                    yield pa.RecordBatch.from_pylist(list(_messages(docs, sets, bits)), schema=_MESSAGE)
-                    docs, sets, held = [], [], 0
+                    yield _messages(block, docs, sets, bits)
+                    docs, sets, held, block = [], [], 0, block + 1
         if docs:
-            yield pa.RecordBatch.from_pylist(list(_messages(docs, sets, bits)), schema=_MESSAGE)
+            yield _messages(block, docs, sets, bits)
 
     return run
 
 
 def _count_shared(messages: pa.Table) -> pa.Table:
-    """For one bucket: how many of each document's shingles have an owner
-    elsewhere. Every block sends a shingle at most once, so a very common one
-    takes no more room than there are blocks."""
-    docs = [np.frombuffer(x, dtype=np.int64) for x in messages["docs"].to_pylist()]
+    """For one bucket: a reply to each block with the places of the documents
+    whose shingles have owners elsewhere, and how many. Every block sends a
+    shingle at most once, so a very common one takes no more room than there
+    are blocks."""
     shingles = [np.frombuffer(x, dtype=np.uint32) for x in messages["shingles"].to_pylist()]
-    known = [np.frombuffer(x, dtype=np.int32) for x in messages["known"].to_pylist()]
-    starts = np.cumsum([0, *map(len, docs)])
-    owners = []
-    for start, x in zip(starts, messages["owners"].to_pylist(), strict=False):
-        place = np.frombuffer(x, dtype=np.uint16).astype(np.int64)
-        owners.append(np.where(place == NO_OWNER, -1, place + start))
-    owner, shingle = np.concatenate(owners), np.concatenate(shingles)
-    counts = np.zeros(starts[-1], dtype=np.int64)
-    for start, own in zip(starts, known, strict=False):
-        counts[start : start + len(own)] += own
-    if len(shingle):
-        order = np.argsort(shingle, kind="stable")
-        ordered = shingle[order]
-        same = ordered[1:] == ordered[:-1]
-        shared = order[np.append(same, False) | np.insert(same, 0, False)]
-        counts += np.bincount(owner[shared][owner[shared] >= 0], minlength=len(counts))
-    some = counts > 0
-    ids = np.concatenate(docs)
-    return pa.table({"doc_id": ids[some], "shared": counts[some]})
+    owner = np.concatenate([np.frombuffer(x, dtype=np.uint16) for x in messages["owners"].to_pylist()])
+    starts = np.cumsum([0, *map(len, shingles)])
+    shingle = np.concatenate(shingles)
+    order = np.argsort(shingle, kind="stable")
+    same = shingle[order][1:] == shingle[order][:-1]
+    shared = np.zeros(len(shingle), dtype=bool)
+    shared[order] = np.append(same, False)[: len(order)] | np.append(False, same)[: len(order)]
+    shared &= owner != NO_OWNER
+    owners, counts = [], []
+    for begin, end in zip(starts[:-1], starts[1:], strict=True):
+        places, n = np.unique(owner[begin:end][shared[begin:end]], return_counts=True)
+        owners.append(places.tobytes())
+        counts.append(n.astype(np.int32).tobytes())
+    return messages.select(["block", "docs", "known"]).append_column("owners", pa.array(owners, pa.binary())).append_column("counts", pa.array(counts, pa.binary()))
+
+
+def _sum_block(replies: pa.Table) -> pa.Table:
+    """Add up the replies to one block."""
+    docs = np.frombuffer(b"".join(replies["docs"].to_pylist()), dtype=np.int64)
+    total = np.frombuffer(b"".join(replies["known"].to_pylist()), dtype=np.int32).astype(np.int64)
+    owners = np.frombuffer(b"".join(replies["owners"].to_pylist()), dtype=np.uint16)
+    counts = np.frombuffer(b"".join(replies["counts"].to_pylist()), dtype=np.int32)
+    total = total + np.bincount(owners, weights=counts, minlength=len(docs)).astype(np.int64)
+    return pa.table({"doc_id": docs, "shared": total})
 
 
 def _needed(n: str, percent: int):
@@ -150,11 +156,11 @@ def shared_shingle_counts(docs: DataFrame, words: int, total_shingles: int) -> D
     documents too. Hash collisions can only raise a count."""
     bits = min(16, max(4, math.ceil(math.log2(max(1, total_shingles) / 1_000_000))))
     return (
-        docs.mapInArrow(_exchange(words, bits), "bucket int, docs binary, shingles binary, owners binary, known binary")
+        docs.mapInArrow(_exchange(words, bits), _MESSAGE)
         .groupBy("bucket")
-        .applyInArrow(_count_shared, "doc_id long, shared long")
-        .groupBy("doc_id")
-        .agg(F.sum("shared").alias("shared"))
+        .applyInArrow(_count_shared, _REPLY)
+        .groupBy("block")
+        .applyInArrow(_sum_block, "doc_id long, shared long")
     )
 
 
