@@ -198,8 +198,13 @@ def train_page_model(pages: DataFrame, max_pages: int = 1000) -> BoostedTrees:
     found = rows.mapInArrow(examples, "x array<double>").toArrow()["x"].to_pylist()
     x = np.array([*found, *_plain_examples()], dtype=float)
     y = (x[:, 1] > 0).astype(float)
+    # Pages of one site share their depths and numbers of siblings. Chance
+    # values keep the trees from taking these for the sign of an article.
     unsigned = x[: len(found)].copy()
+    rnd = np.random.default_rng(2)
     unsigned[:, :2] = 0
+    unsigned[:, FEATURES.index("depth")] += rnd.integers(-2, 5, len(found))
+    unsigned[:, FEATURES.index("siblings")] = rnd.integers(1, 40, len(found))
     return fit_boosted_trees(np.concatenate([x, unsigned]), np.concatenate([y, y[: len(found)]]))
 
 
