@@ -183,9 +183,10 @@ def article_lines(page: _Page, odds: np.ndarray, divided: float = 2.0) -> list[s
 
 
 def train_page_model(pages: DataFrame, max_pages: int = 1000) -> BoostedTrees:
-    """Learn from the signs of up to `max_pages` pages with `page_id`, `html`.
+    """Learn from the signs of about `max_pages` pages with `page_id`, `html`.
     Pages without any sign teach nothing; if no page has one, signs decide."""
-    rows = pages.where("html IS NOT NULL").select(F.xxhash64("html").alias("at"), "html").orderBy("at").limit(max_pages).select("html")
+    share = min(1.0, max_pages / max(1, pages.count()))
+    rows = pages.where(F.pmod(F.xxhash64("page_id"), F.lit(1_000_000)) < int(1_000_000 * share)).where("html IS NOT NULL").select("html")
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
