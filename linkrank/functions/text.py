@@ -22,7 +22,7 @@ DECIMAL_PATTERN = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 def rstrip_ascii(col: Column) -> Column:
     """Remove trailing ASCII white space."""
-    return F.regexp_replace(col, ASCII_SPACE_CLASS + "+$", "")
+    return F.regexp_replace(col, ASCII_SPACE_CLASS + r"+\z", "")
 
 
 def split_ascii(col: Column) -> Column:

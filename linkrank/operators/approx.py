@@ -31,24 +31,24 @@ def approx_rank_quantiles(ranks: DataFrame, quantiles: Sequence[float] = QUANTIL
     ).select(F.element_at(F.array(*[F.lit(q) for q in qs]), F.col("i") + 1).alias("q"), "value")
 
 
-def approx_distinct_citers(citations: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Estimated distinct citing ids per cited id (HyperLogLog++, relative
-    standard deviation `rsd`; small counts are nearly exact)."""
+def approx_distinct_citers(citations: DataFrame, lg_config_k: int = 12) -> DataFrame:
+    """Estimated distinct citing ids per cited id. The sketch of an id grows
+    with its citers up to 2^`lg_config_k` buckets (relative standard error
+    about 1.6% at 12); small counts are nearly exact."""
     return citations.groupBy("dst").agg(
-        F.greatest(F.approx_count_distinct("src", rsd), F.lit(1)).cast("bigint").alias("estimate")
+        F.greatest(F.hll_sketch_estimate(F.hll_sketch_agg("src", lg_config_k)), F.lit(1)).cast("bigint").alias("estimate")
     )
 
 
-def heavy_cited(citations: DataFrame, share: float = 0.01) -> DataFrame:
+def heavy_cited(citations: DataFrame, share: float = 0.01, tracked: int = 10_000) -> DataFrame:
     """Cited ids that take at least `share` of all citation rows, with their
-    counts. One scan: counts per id are combined inside each task, and the
-    total is the sum of those same counts."""
-    counts = citations.groupBy("dst").agg(F.count("*").alias("estimate"))
-    total = counts.agg(F.sum("estimate").alias("total"))
+    estimated counts. One scan that keeps `tracked` ids in memory."""
+    most = int(1 / share) + 1
+    found = citations.agg(F.expr(f"approx_top_k(dst, {most}, {tracked})").alias("top"), F.count("dst").alias("total"))
     return (
-        counts.crossJoin(F.broadcast(total))
-        .where(F.col("estimate") >= F.lit(share) * F.col("total"))
-        .select("dst", F.col("estimate").cast("bigint"))
+        found.select("total", F.explode("top").alias("heavy"))
+        .where(F.col("heavy.count") >= F.lit(share) * F.col("total"))
+        .select(F.col("heavy.item").alias("dst"), F.col("heavy.count").cast("bigint").alias("estimate"))
     )
 
 

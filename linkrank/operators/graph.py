@@ -18,6 +18,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.operators.skew import join_group_values
+
 
 @dataclass(frozen=True)
 class Graph:
@@ -132,7 +134,7 @@ def edge_weights(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Every edge row with `weight` = 1 / out-degree of its source. Parallel
     edges and self-loops keep one row each, so a source's weights sum to 1."""
     deg = source_degrees(edges, keys)
-    return edges.select(*keys, "src", "dst").join(deg, [*keys, "src"]).select(
+    return join_group_values(edges.select(*keys, "src", "dst"), deg, [*keys, "src"], "out_degree").select(
         *keys, "src", "dst", (F.lit(1.0) / F.col("out_degree")).alias("weight")
     )
 

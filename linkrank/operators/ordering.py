@@ -12,6 +12,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkrank.operators.skew import join_group_values
+
 
 def rank_order(score: str = "rank", id_col: str = "id") -> list[Column]:
     """Best first, ties by smaller id."""
@@ -95,12 +97,12 @@ def average_positions(df: DataFrame, score: str, keys: Sequence[str] = (), name:
     sharing the mean of their positions (the ranks of a Spearman correlation).
 
     Rows with equal scores can be a large share of all rows; the tie groups
-    are summarized by a partially aggregated min/max and joined back, and
-    adaptive execution splits a skewed join partition."""
+    are summarized by a partially aggregated min/max and joined back without
+    gathering a large one in one task."""
     k = list(keys)
     pos = ordered_positions(df, [F.col(score).asc(), F.col("id").asc()], k, "_pos")
-    ties = pos.groupBy(*k, score).agg(((F.min("_pos") + F.max("_pos")) / 2.0).alias(name))
-    return pos.drop("_pos").join(ties, [*k, score])
+    ties = pos.groupBy(*k, score).agg(((F.min("_pos") + F.max("_pos")) / 2.0).alias(name), F.count("*").alias("_ties"))
+    return join_group_values(pos.drop("_pos"), ties, [*k, score], "_ties").drop("_ties")
 
 
 def top_k_labeled(ranks: DataFrame, vertices: DataFrame, k: int = 3) -> DataFrame:

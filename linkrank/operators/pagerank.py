@@ -47,6 +47,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from linkrank.operators.graph import Graph, vertex_ids
+from linkrank.operators.skew import join_group_values
 from linkrank.sources.storage import shared_dir
 
 MODES = ("standard", "dense", "normalized", "sparse", "self_retaining")
@@ -89,11 +90,12 @@ class Transitions:
 def weighted_pairs(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Distinct (src, dst) pairs with `weight` = multiplicity / out-degree and
     `fanout` = distinct targets of the source. Summing over the pairs equals
-    summing over the edge rows, so parallel edges still count each time."""
+    summing over the edge rows, so parallel edges still count each time. The
+    pairs of a hot source are weighted where they are, not in one task."""
     k = list(keys)
     pairs = edges.groupBy(*k, "src", "dst").agg(F.count("*").alias("mult"))
     per_src = pairs.groupBy(*k, "src").agg(F.sum("mult").alias("out"), F.count("*").alias("fanout"))
-    return pairs.join(per_src, [*k, "src"]).select(
+    return join_group_values(pairs, per_src, [*k, "src"], "fanout").select(
         *k, "src", "dst", (F.col("mult") / F.col("out")).alias("weight"), "fanout"
     )
 
@@ -288,8 +290,11 @@ def pagerank(
         if n is not None:
             raise ValueError("n can only be given for an unkeyed graph")
         n_table = graph.vertex_counts().persist(StorageLevel.MEMORY_AND_DISK)
-        if uses_n and n_table.where(F.col("n") <= 0).count():
-            raise ValueError(f"mode {mode} needs at least one vertex record per graph")
+        # A graph without vertex records has no row in the counts.
+        uncounted = graph.edges.select(*k).distinct().join(n_table, k, "left_anti").limit(5).collect() if uses_n else []
+        if uncounted:
+            names = ", ".join(str(tuple(row)) for row in uncounted)
+            raise ValueError(f"mode {mode} needs at least one vertex record per graph; there is none for {names}")
     else:
         n = graph.vertex_count() if n is None else int(n)
         if uses_n and n <= 0:
@@ -321,7 +326,10 @@ def pagerank(
                 f"found {bad[0]['src']} -> {bad[0]['dst']}"
             )
         if k:
-            edges = attach_n(edges).where((F.col("dst") >= 0) & (F.col("dst") < F.col("n"))).drop("n")
+            # Weights first: out-degrees count targets outside the range too.
+            weighted = weighted_pairs(edges, k) if pairs is None else pairs
+            pairs = attach_n(weighted).where((F.col("dst") >= 0) & (F.col("dst") < F.col("n"))).drop("n")
+            pairs = pairs.checkpoint()
         else:
             dst_filter = (F.col("dst") >= 0) & (F.col("dst") < F.lit(n))
 
@@ -335,8 +343,6 @@ def pagerank(
         members = None
     self_weight = 1.0 if mode == "self_retaining" else 0.0
     self_pairs = None if members is None else members.select(*k, "id", F.lit(self_weight).alias("weight"))
-    if pairs is not None and k and mode == "dense":
-        pairs = attach_n(pairs).where((F.col("dst") >= 0) & (F.col("dst") < F.col("n"))).drop("n")
     trans = prepare_transitions(edges, k, dst_filter, hot_threshold, self_pairs, pairs)
 
     if start is not None:

@@ -25,10 +25,9 @@ def join_group_values(
     """
     k = list(keys)
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    share = groups.agg(F.greatest(F.sum(size) / F.lit(parts), F.lit(float(min_hot_rows))).alias("_share"))
-    marked = groups.crossJoin(F.broadcast(share))
-    hot = marked.where(F.col(size) > F.col("_share")).drop("_share")
-    rest = marked.where(F.col(size) <= F.col("_share")).drop("_share")
+    share = groups.agg(F.greatest(F.sum(size) / F.lit(parts), F.lit(float(min_hot_rows)))).scalar()
+    hot = groups.where(F.col(size) > share)
+    rest = groups.where(F.col(size) <= share)
     hot_rows = rows.join(F.broadcast(hot), k)
     other_rows = rows.join(F.broadcast(hot.select(*k)), k, "left_anti").join(rest, k)
     return hot_rows.unionByName(other_rows)

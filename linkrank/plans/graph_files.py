@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 import time
+from urllib.parse import unquote
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
@@ -21,7 +22,7 @@ from linkrank.operators.pagerank import DEFAULT_DAMPING, DEFAULT_ITERATIONS, MOD
 from linkrank.operators.quality import graph_shape
 from linkrank.sources import graph_text
 from linkrank.sources.runs_text import read_run_files, read_runs, write_runs_csv, write_runs_text
-from linkrank.sources.storage import path_exists, work_path
+from linkrank.sources.storage import list_children, path_exists, work_path
 from linkrank.sources.tables import graph_lines, read_table
 
 log = logging.getLogger(__name__)
@@ -84,6 +85,8 @@ def rank_parsed_graph(
     mode took."""
     n = graph.vertex_count()
     pairs = weighted_pairs(graph.edges).persist(StorageLevel.MEMORY_AND_DISK)
+    # Shared by all modes, so it is ready before the first one is timed.
+    pairs.count()
     seconds = []
     tops = []
     for mode in modes:
@@ -223,8 +226,13 @@ def bad_graph_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def graph_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shape of each graph file: vertices, edges and their irregularities."""
-    graph = parse_graph(graph_lines(spark, data_dir), keys=["dataset"])
-    return graph_shape(graph)
+    lines = graph_lines(spark, data_dir)
+    graph = parse_graph(lines, keys=["dataset"])
+    files = lines.select("dataset").distinct()
+    # A file may have neither vertices nor edges.
+    profile = files.join(graph_shape(graph), "dataset", "left").na.fill(0).checkpoint()
+    release(graph)
+    return profile
 
 
 def load_graph_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -256,6 +264,12 @@ def load_graph_tables(spark: SparkSession, data_dir: str, output: str | None = N
         F.count_if(F.col("malformed")).alias("bad_lines"),
     ).checkpoint(eager=True)
     parsed.unpersist()
+    # Rows that a file had before and has no more: its partition becomes empty.
+    for name, rows in (("vertices", "vertex_rows"), ("edges", "edge_rows"), ("quarantine", "bad_lines")):
+        gone = {r["dataset"] for r in profile.where(F.col(rows) == 0).select("dataset").collect()}
+        for folder in list_children(spark, f"{output}/{name}"):
+            if folder.startswith("dataset=") and unquote(folder.removeprefix("dataset=")) in gone:
+                tables[name].drop("dataset").limit(0).write.mode("overwrite").parquet(f"{output}/{name}/{folder}")
     return profile
 
 

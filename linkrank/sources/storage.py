@@ -1,6 +1,6 @@
 """Where jobs keep intermediate and published tables, and the few file-system
-operations that Spark's DataFrame writer does not offer (existence checks,
-atomic renames, removal of folders a job made itself).
+operations that Spark's DataFrame writer does not offer (existence checks and
+listings).
 
 Intermediate state lives under the session's checkpoint folder, which on a
 cluster must be shared by all executors (HDFS, object store). It is read from
@@ -61,22 +61,6 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
-def rename_path(spark: SparkSession, src: str, dst: str) -> None:
-    """Atomically move a finished folder into place (a metadata operation on
-    HDFS and local disks)."""
-    fs, jsrc = _fs(spark, src)
-    _, jdst = _fs(spark, dst)
-    if not fs.rename(jsrc, jdst):
-        raise RuntimeError(f"could not move {src} to {dst}")
-
-
-def remove_own_path(spark: SparkSession, path: str) -> None:
-    """Delete a folder that the calling job created itself in this run."""
-    fs, jpath = _fs(spark, path)
-    if fs.exists(jpath):
-        fs.delete(jpath, True)
-
-
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under `path` (empty if it is missing)."""
     fs, jpath = _fs(spark, path)

@@ -80,12 +80,12 @@ def streaming_citation_counts(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Keep citation counts per cited id current over the citation stream;
-    returns the published table."""
-    root = work_path(spark, "citation-counts")
-    output = output or f"{root}/table"
+    returns the published table. Without `checkpoint` the stream's progress is
+    kept beside the table, so a restart with the same `output` goes on there."""
+    output = output or work_path(spark, "citation-counts")
     stream = stream_table(spark, data_dir, "citations", max_files_per_trigger)
     writer = citation_counts_stream(stream).writeStream.outputMode("complete").foreachBatch(publish_each_batch(output))
-    run_until_caught_up(writer, checkpoint or f"{root}/checkpoint")
+    run_until_caught_up(writer, checkpoint or f"{output.rstrip('/')}/_checkpoint")
     return read_latest(spark, output)
 
 
@@ -97,11 +97,10 @@ def streaming_daily_citations(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Keep daily citation counts per cited id current, late rows included."""
-    root = work_path(spark, "daily-citations")
-    output = output or f"{root}/table"
+    output = output or work_path(spark, "daily-citations")
     stream = stream_table(spark, data_dir, "citations", max_files_per_trigger)
     writer = daily_citations_stream(stream).writeStream.outputMode("complete").foreachBatch(publish_each_batch(output))
-    run_until_caught_up(writer, checkpoint or f"{root}/checkpoint")
+    run_until_caught_up(writer, checkpoint or f"{output.rstrip('/')}/_checkpoint")
     return read_latest(spark, output)
 
 

@@ -52,5 +52,5 @@ def test_hot_group_is_not_sent_to_one_task(spark):
     joined = join_group_values(rows, groups, ["key"], "size", min_hot_rows=100)
     assert joined.count() == 40_000
     assert joined.where("key = -1").select("size").distinct().collect()[0][0] == 20_000
-    per_task = joined.groupBy(F.spark_partition_id()).count().collect()
-    assert max(r["count"] for r in per_task) < 15_000
+    per_task = joined.where("key = -1").groupBy(F.spark_partition_id()).count().collect()
+    assert max(r["count"] for r in per_task) < 8_000
