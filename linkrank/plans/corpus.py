@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators import approx, compare, graph as g, quality
+from linkrank.operators.components import connected_components
 from linkrank.operators.ordering import sort_ranks, top_k, top_k_labeled
-from linkrank.operators.pagerank import MODES, pagerank, propagate
+from linkrank.operators.pagerank import MODES, pagerank, pagerank_until_converged, propagate
+from linkrank.operators.skew import join_group_values
 from linkrank.sources.graph_text import write_graph_text
 from linkrank.sources.storage import work_path
 from linkrank.sources.tables import load_corpus, read_table
@@ -247,3 +249,31 @@ def approx_vertex_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated |V| and citing ids, exact edge rows."""
     return approx.approx_vertex_count(load_corpus(spark, data_dir))
 
+
+
+def citation_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The islands of the citation graph, between which no rank can flow: every
+    vertex with the smallest id of its `component` and its number of
+    `vertices`."""
+    graph = load_corpus(spark, data_dir)
+    found = connected_components(graph.edges)
+    placed = (
+        g.vertex_ids(graph).join(found, "id", "left").select("id", F.coalesce("component", "id").alias("component")).checkpoint()
+    )
+    sizes = placed.groupBy("component").agg(F.count("*").alias("vertices"))
+    return join_group_values(placed, sizes, ["component"], "vertices").select("id", "component", "vertices")
+
+
+def rank_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per article the share of its converged rank that ten steps still lack;
+    the largest one of the graph is logged."""
+    graph = load_corpus(spark, data_dir)
+    converged = pagerank_until_converged(graph).withColumnRenamed("rank", "converged_rank")
+    gaps = (
+        pagerank(graph, "standard")
+        .join(converged, "id")
+        .select("id", "rank", "converged_rank", ((F.col("converged_rank") - F.col("rank")) / F.col("converged_rank")).alias("gap"))
+        .checkpoint()
+    )
+    log.info("largest gap after ten steps: %s", gaps.agg(F.max("gap")).first()[0])
+    return gaps
