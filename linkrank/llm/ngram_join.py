@@ -33,7 +33,7 @@ from linkrank.operators.skew import join_group_values
 from linkrank.sources.storage import work_path
 from linkrank.sources.tables import read_table
 
-BLOCK_SHINGLES = 3_000_000
+BLOCK_SHINGLES = 1_500_000
 BLOCK_DOCS = 65_000
 GROUP_SHINGLES = 1_500_000
 BROADCAST_ROWS = 1_000_000

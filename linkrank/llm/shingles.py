@@ -2,8 +2,8 @@
 
 A word is a run of bytes other than space and the ASCII controls 9 to 13,
 with A-Z lower-cased; other letters keep their case. All functions work on
-the UTF-8 bytes of an Arrow string column with NumPy, a few megabytes at a
-time, so a very long text needs memory in proportion to itself alone.
+the UTF-8 bytes of an Arrow string column with NumPy, less than a megabyte
+at a time, so a very long text needs memory in proportion to itself alone.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 400_000
+SLICE_ROWS = 500
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -54,14 +55,15 @@ def text_chunks(column: pa.Array | pa.ChunkedArray, chunk_bytes: int = CHUNK_BYT
     the offsets of each text in them. A null is an empty text."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    column = column.cast(pa.large_string()).fill_null("")
-    offsets = np.frombuffer(column.buffers()[1], dtype=np.int64)[column.offset : column.offset + len(column) + 1]
-    data = np.frombuffer(column.buffers()[2] or b"", dtype=np.uint8)
-    first = 0
-    while first < len(column):
-        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + chunk_bytes, side="right")) - 1)
-        yield first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
-        first = last
+    for begin in range(0, len(column), SLICE_ROWS):
+        texts = column.slice(begin, SLICE_ROWS).cast(pa.large_string()).fill_null("")
+        offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
+        data = np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8)
+        first = 0
+        while first < len(texts):
+            last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + chunk_bytes, side="right")) - 1)
+            yield begin + first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
+            first = last
 
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray, powers: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
