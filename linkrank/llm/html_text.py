@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.llm.boosting import BoostedTrees, fit_boosted_trees
+from linkrank.llm.shingles import use_small_batches
 from linkrank.sources.tables import read_table
 
 # Elements that take part in a line of text; all others are blocks.
@@ -185,6 +186,7 @@ def article_lines(page: _Page, odds: np.ndarray, divided: float = 2.0) -> list[s
 def train_page_model(pages: DataFrame, max_pages: int = 1000) -> BoostedTrees:
     """Learn from the signs of about `max_pages` pages with `page_id`, `html`.
     Pages without any sign teach nothing; if no page has one, signs decide."""
+    use_small_batches(pages.sparkSession)
     share = min(1.0, max_pages / max(1, pages.count()))
     rows = pages.where(F.pmod(F.xxhash64("page_id"), F.lit(1_000_000)) < int(1_000_000 * share)).where("html IS NOT NULL").select("html")
 

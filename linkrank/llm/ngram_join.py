@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from linkrank.llm.shingles import mix, shingle_sets
+from linkrank.llm.shingles import mix, shingle_sets, use_small_batches
 from linkrank.operators.components import connected_components
 from linkrank.operators.skew import join_group_values
 from linkrank.sources.storage import work_path
@@ -275,6 +275,7 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80
     similar ones are searched in pairs of bounded blocks.
     """
     spark = docs.sparkSession
+    use_small_batches(spark)
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     folder = work_path(spark, "ngram-join")
 

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 CHUNK_BYTES = 400_000
 SLICE_ROWS = 500
@@ -41,6 +42,14 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.multiply.accumulate(up), np.multiply.accumulate(down)
 
 
+def use_small_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Let the session hand at most `rows` rows at a time to Python. Spark's
+    default of 10,000 takes much memory when the rows are whole texts."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= rows:
+        spark.conf.set(setting, rows)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread every input bit over all 64 output bits (a bijection)."""
     values = values ^ (values >> np.uint64(30))

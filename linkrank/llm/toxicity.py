@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm.shingles import text_chunks
+from linkrank.llm.shingles import text_chunks, use_small_batches
 from linkrank.llm.training import fit_logistic, fold, labelled_sample
 from linkrank.sources.tables import read_table
 
@@ -263,6 +263,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
     """(`doc_id`, `score`, `predicted`) for every row of `docs` (`doc_id`,
     `text`): the chance of being toxic, and 1 where it reaches `threshold`.
     Null, empty and wordless texts have no clause and get the lowest score."""
+    use_small_batches(docs.sparkSession)
     grammar = clause_grammar()
     model = ToxicityModel(model.entries, model.weights)
 

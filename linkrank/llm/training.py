@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.llm.shingles import use_small_batches
 from linkrank.sources.storage import work_path
 
 
@@ -22,6 +23,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     at random. It is stored in the shared folder because several passes read
     it."""
     spark = docs.sparkSession
+    use_small_batches(spark)
     marked = labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", F.col(label).cast("int").alias("label"))
     rows = marked.count()
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))

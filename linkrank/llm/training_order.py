@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from linkrank.llm.shingles import mix
+from linkrank.llm.shingles import mix, use_small_batches
 from linkrank.sources.storage import work_path
 from linkrank.sources.tables import read_table
 
@@ -96,6 +96,7 @@ def training_shards(docs: DataFrame, vocabulary: dict[bytes, int], length: int =
     rows are encoded each time. The sequences are stored once, so that their
     numbers stay the same when a task runs again."""
     spark = docs.sparkSession
+    use_small_batches(spark)
     path = work_path(spark, "sequences")
     made = token_sequences(docs, vocabulary, length)
     made.write.parquet(path)
