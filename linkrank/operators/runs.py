@@ -27,8 +27,10 @@ SINGLE = "single"
 
 
 def experiment_of(file: Column) -> Column:
-    """The experiment named by a log path `results/<experiment>/<label>/...`."""
-    return F.get(F.split(file, "/", -1), 1)
+    """The experiment named by a log path that ends in
+    `<experiment>/<label>/<job>/<file>`, wherever its folder lies; null for a
+    shorter path."""
+    return F.try_element_at(F.split(file, "/", -1), F.lit(-4))
 
 
 def merge_runs(*runs: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from linkrank.operators.quality import graph_shape
 from linkrank.sources import graph_text
 from linkrank.sources.runs_text import read_run_files, read_runs, write_runs_csv, write_runs_text
 from linkrank.sources.storage import list_children, path_exists, work_path
-from linkrank.sources.tables import graph_lines, read_table
+from linkrank.sources.tables import graph_lines
 
 log = logging.getLogger(__name__)
 
@@ -79,19 +79,27 @@ def rank_parsed_graph(
     k: int = 3,
     damping: float = DEFAULT_DAMPING,
     iterations: int = DEFAULT_ITERATIONS,
+    skip_unfit: bool = False,
 ) -> tuple[DataFrame, list[tuple[str, float]]]:
     """Rank one loaded graph in each mode; returns the top k of every mode with
     labels (`mode`, `position`, `id`, `label`, `rank`) and the seconds each
-    mode took."""
+    mode took. A mode whose conditions the graph does not meet fails the job,
+    or has neither rows nor seconds with `skip_unfit`."""
     n = graph.vertex_count()
     pairs = weighted_pairs(graph.edges).persist(StorageLevel.MEMORY_AND_DISK)
     # Shared by all modes, so it is ready before the first one is timed.
     pairs.count()
     seconds = []
-    tops = []
+    tops = [graph.spark.createDataFrame([], "mode string, position int, id long, label string, rank double")]
     for mode in modes:
         started = time.perf_counter()
-        ranks = pagerank(graph, mode, iterations=iterations, damping=damping, n=n, pairs=pairs)
+        try:
+            ranks = pagerank(graph, mode, iterations=iterations, damping=damping, n=n, pairs=pairs)
+        except ValueError as unfit:
+            if not skip_unfit:
+                raise
+            log.warning("mode %s left out: %s", mode, unfit)
+            continue
         seconds.append((mode, time.perf_counter() - started))
         top = with_labels(top_k(ranks, k), graph.vertices)
         tops.append(top.select(F.lit(mode).alias("mode"), "position", "id", "label", "rank"))
@@ -271,30 +279,3 @@ def load_graph_tables(spark: SparkSession, data_dir: str, output: str | None = N
             if folder.startswith("dataset=") and unquote(folder.removeprefix("dataset=")) in gone:
                 tables[name].drop("dataset").limit(0).write.mode("overwrite").parquet(f"{output}/{name}/{folder}")
     return profile
-
-
-def rank_text_files(
-    spark: SparkSession,
-    data_dir: str,
-    path: str | None = None,
-    k: int = 3,
-    on_error: str = "fail",
-) -> DataFrame:
-    """Rank a graph stored as text files in one folder, the way graphs usually
-    arrive: all files under `path` together form one graph (a graph written
-    by Spark is many part files), split across tasks like any text input.
-    Without `path`, the article corpus is first exported as graph text
-    (`write_graph_text`) into a new folder and read back from there. Returns
-    the k best articles in standard mode, with titles."""
-    if path is None:
-        path = work_path(spark, "corpus-text")
-        articles = read_table(spark, data_dir, "articles").select("article_id", "title")
-        citations = read_table(spark, data_dir, "citations").select("src", "dst")
-        graph_text.write_graph_text(articles, citations, path)
-    lines = graph_text.read_graph_text(spark, path).select(F.lit(path).alias("folder"), "value")
-    graph = parse_graph(lines, keys=["folder"], on_error=on_error)
-    ranks = pagerank(graph, "standard")
-    top = with_labels(top_k_per_key(ranks, ["folder"], k), graph.vertices, ["folder"])
-    result = top.select("position", "id", "label", "rank").checkpoint(eager=True)
-    release(graph)
-    return result

@@ -55,11 +55,11 @@ def bad_run_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
 
 
 def read_run_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Lines of run-record files as (`file`, `line_no`, `value`), numbered
-    from 1. Each small log file is read whole, which keeps line numbers without
+    """Lines of run-record files, at any depth below `paths`, as (`file`,
+    `line_no`, `value`), numbered from 1. Each small log file is read whole, which keeps line numbers without
     a shuffle; graph files, which can be large, are never read this way."""
     paths = [paths] if isinstance(paths, str) else list(paths)
-    text = spark.read.text(paths, wholetext=True).select(
+    text = spark.read.text(paths, wholetext=True, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file"),
         F.regexp_replace(F.col("value"), "\n$", "").alias("text"),
     )

@@ -53,14 +53,3 @@ def test_rank_table_rerun_keeps_one_copy_per_mode(spark, small_dir, scratch):
     distinct = again.select("mode", "id").distinct().count()
     assert distinct == again.count()
     assert set(counts) == {"standard", "sparse"}
-
-
-def test_text_files_rank_like_the_tables(spark, small_dir):
-    from linkrank.operators.ordering import top_k
-    from linkrank.plans.corpus import pagerank_standard
-
-    got = [(r["position"], r["id"], r["rank"]) for r in graph_files.rank_text_files(spark, small_dir).collect()]
-    want = [(r["position"], r["id"], r["rank"]) for r in top_k(pagerank_standard(spark, small_dir), 3).collect()]
-    assert sorted(x[:2] for x in got) == sorted(x[:2] for x in want)
-    for (p1, i1, r1), (p2, i2, r2) in zip(sorted(got), sorted(want)):
-        assert r1 == pytest.approx(r2, rel=1e-12)
