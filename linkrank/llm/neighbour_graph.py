@@ -3,19 +3,21 @@
 Equal vectors count once. Every distinct vector starts with neighbours from
 groups of vectors that lie on the same side of some random planes. Then the
 neighbours of each vector are introduced to each other, and whoever finds a
-nearer one keeps it, until little changes. A sample of vectors is compared
-with all others to audit the lists; below the wanted recall, more planes and
-rounds follow.
-
-Only the links of the threshold are kept. A list can be full of them and still
-lack some. So every vector is also linked with the first such vector of each
-group that it was in, which joins what full lists keep apart, and lists are
-enlarged to all vectors of their connected component, which is compared in
-bounded blocks and emits counts, not pairs.
+nearer one keeps it.
+
+The links of the threshold found so far form connected components. The next
+round uses new planes and lists only neighbours from other components, so that
+a vector with many near copies has room for a link that leads elsewhere. Rounds
+go on until no link joins two components, and a sample of vectors, compared with
+all others, has no link to another component either.
+
+At last each component is compared in bounded blocks, which emit counts, not
+pairs.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -45,41 +47,59 @@ def _table(node: np.ndarray, other: np.ndarray, cosine: np.ndarray) -> pa.Table:
     return pa.table({"node": pa.array(node, pa.int64()), "other": pa.array(other, pa.int64()), "cosine": pa.array(cosine, pa.float64())})
 
 
+def _forest(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row pairs among the true cells of a symmetric matrix that connect all
+    that the matrix connects, less than one per row."""
+    fresh = linked.any(axis=1)
+    rows, parents = [np.empty(0, int)], [np.empty(0, int)]
+    for root in np.flatnonzero(fresh):
+        edge = np.array([root]) if fresh[root] else np.empty(0, int)
+        fresh[root] = False
+        while len(edge):
+            reached = linked[edge] & fresh
+            found = np.flatnonzero(reached.any(axis=0))
+            rows.append(found)
+            parents.append(edge[reached[:, found].argmax(axis=0)])
+            fresh[found] = False
+            edge = found
+    return np.concatenate(rows), np.concatenate(parents)
+
+
 def _best_in_block(k: int, least: float):
-    """Each vector's `k` nearest within one block, and as a bridge the first
-    vector of the block with a cosine of at least `least`."""
+    """Each vector's `k` nearest of other components within one block, and as
+    bridges enough links to connect all that the block's links connect."""
 
     def run(block: pa.Table) -> pa.Table:
         block = block.sort_by("node")
-        ids, x = block["node"].to_numpy(), _unit(block["vector"])
+        ids, own, x = block["node"].to_numpy(), block["own"].to_numpy(), _unit(block["vector"])
         cosine = x @ x.T
+        cosine[own[:, None] == own[None, :]] = -2
         linked = cosine >= least
-        np.fill_diagonal(linked, True)
-        first, rows = linked.argmax(axis=1), np.arange(len(ids))
-        far = np.flatnonzero(first != rows)
-        bridges = _table(ids[far], ids[first[far]], cosine[far, first[far]]).append_column("bridge", pa.array([True] * len(far), pa.bool_()))
-        np.fill_diagonal(cosine, -2)
+        a, b = _forest(linked | linked.T)
+        bridges = _table(ids[a], ids[b], np.maximum(cosine[a, b], cosine[b, a])).append_column("bridge", pa.array([True] * len(a), pa.bool_()))
         keep = min(k, len(ids) - 1)
         if keep < 1:
             return bridges
         near = np.argpartition(-cosine, keep - 1, axis=1)[:, :keep]
         best = _table(np.repeat(ids, keep), ids[near].ravel(), np.take_along_axis(cosine, near, axis=1).ravel())
+        best = best.filter(pa.array(best["cosine"].to_numpy() > -2))
         return pa.concat_tables([best.append_column("bridge", pa.array([False] * len(best), pa.bool_())), bridges])
 
     return run
 
 
 def _introduce(k: int):
-    """Pairs among the neighbours of each vector that improve a list."""
+    """Pairs of different components among the neighbours of each vector that
+    improve a list."""
 
     def run(bucket: pa.Table) -> pa.Table:
         bucket = bucket.sort_by("centre")
-        centre, member, worst = (bucket[c].to_numpy() for c in ("centre", "member", "worst"))
+        centre, member, own, worst = (bucket[c].to_numpy() for c in ("centre", "member", "own", "worst"))
         x = _unit(bucket["vector"])
         found: list[tuple] = []
         for group in np.split(np.arange(len(centre)), np.flatnonzero(np.diff(centre)) + 1):
             cosine = x[group] @ x[group].T
-            a, b = np.nonzero((cosine > worst[group][:, None]) & (member[group][:, None] != member[group][None, :]))
+            a, b = np.nonzero((cosine > worst[group][:, None]) & (own[group][:, None] != own[group][None, :]))
             found.append((member[group][a], member[group][b], cosine[a, b]))
         node, other, cosine = (np.concatenate(part) for part in zip(*found, strict=True))
         # The same pair comes from several centres; one of them is enough.
@@ -99,21 +119,24 @@ def _nearest(links: DataFrame, k: int) -> DataFrame:
     return links.groupBy("node", "other").agg(F.max("cosine").alias("cosine")).withColumn("place", F.row_number().over(order)).where(F.col("place") <= k)
 
 
-def neighbour_lists(vectors: DataFrame, stored, least: float, k: int = 10, recall: float = 0.97, planes: int = 3, audited: int = 500, max_rounds: int = 8) -> DataFrame:
-    """(`node`, `other`, `cosine`): about the `k` nearest of every row of
-    `vectors` (`node`, `vector`), which hold distinct vectors, and bridges
-    between vectors with a cosine of at least `least`.
+def linked_components(vectors: DataFrame, stored, least: float, k: int = 10, planes: int = 3, audited: int = 500) -> DataFrame:
+    """(`id`, `component`) of every row of `vectors` (`node`, `vector`), which
+    hold distinct vectors, that has a link: a cosine of at least `least`.
 
-    After each round the lists of `audited` vectors are compared with their
-    true neighbours of that cosine. Rounds end when the lists hold `recall` of
-    these, or after `max_rounds`.
-    """
+    Each round searches links between the components known so far. Rounds end
+    when one finds none and none of `audited` vectors has a link to another
+    component."""
     count = vectors.count()
     width = len((vectors.first() or {"vector": []})["vector"])
     bits = max(0, int(np.log2(max(1, count) / 300)))
     buckets = max(1, count // 1500)
-    lists = bridges = None
-    for round_ in range(max_rounds):
+    kind = dict(vectors.dtypes)["vector"]
+    components = vectors.sparkSession.createDataFrame([], "id long, component long")
+    labelled = vectors.withColumn("own", F.col("node"))
+    lists = known = None
+    for round_ in itertools.count():
+        if lists is not None:
+            known = lists if known is None else stored(_nearest(known.drop("place").unionByName(lists.drop("place")), k), f"known-{round_}")
         normals = np.random.default_rng(round_).normal(size=(planes, bits, width))
 
         def sides(batches: Iterator[pa.RecordBatch], normals=normals) -> Iterator[pa.RecordBatch]:
@@ -121,65 +144,66 @@ def neighbour_lists(vectors: DataFrame, stored, least: float, k: int = 10, recal
                 x = _unit(batch.column(1))
                 signs = [[((x @ n.T) > 0) @ (1 << np.arange(len(n)))] for n in normals]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), batch.column(1), pa.array(np.concatenate(signs).T.tolist(), pa.list_(pa.int64()))], names=["node", "vector", "sides"]
+                    [*batch.columns, pa.array(np.concatenate(signs).T.tolist(), pa.list_(pa.int64()))], names=["node", "vector", "own", "sides"]
                 )
 
-        kind = dict(vectors.dtypes)["vector"]
-        sided = vectors.mapInArrow(sides, f"node long, vector {kind}, sides array<long>").select("node", "vector", F.posexplode("sides").alias("table", "side"))
+        sided = (
+            labelled.select("node", "vector", "own")
+            .mapInArrow(sides, f"node long, vector {kind}, own long, sides array<long>")
+            .select("node", "vector", "own", F.posexplode("sides").alias("table", "side"))
+        )
         # A group of many near copies lies on one side; it is dealt into blocks.
-        sizes = sided.groupBy("table", "side").agg(F.count("*").alias("rows"), F.ceil(F.count("*") / F.lit(BLOCK_ROWS)).alias("blocks"))
+        sizes = stored(
+            sided.groupBy("table", "side").agg(F.count("*").alias("rows"), F.ceil(F.count("*") / F.lit(BLOCK_ROWS)).alias("blocks")), f"sizes-{round_}"
+        )
         blocks = join_group_values(sided, sizes, ["table", "side"], "rows").withColumn("block", F.pmod(F.xxhash64("node", "table", F.lit(round_)), F.col("blocks")))
         start = stored(blocks.groupBy("table", "side", "block").applyInArrow(_best_in_block(k, least), f"{LINKS}, bridge boolean"), f"blocks-{round_}")
-        own_bridges = start.where("bridge").drop("bridge")
-        bridges = own_bridges if bridges is None else bridges.unionByName(own_bridges)
-        known = start.drop("bridge") if lists is None else start.drop("bridge").unionByName(lists.select("node", "other", "cosine"))
-        lists = stored(_nearest(known, k), f"start-{round_}")
+        lists = stored(_nearest(start.where("NOT bridge"), k), f"start-{round_}")
 
-        # Each vector's list and those in whose lists it is meet at the vector.
+        # Each vector's list and those in whose lists it is meet at the vector,
+        # and so do its nearest of all rounds, which may be of its component.
         worst = lists.groupBy("node").agg(F.when(F.count("*") >= k, F.min("cosine")).otherwise(-2.0).alias("worst"))
-        members = vectors.join(worst, "node", "left").select(F.col("node").alias("member"), F.coalesce("worst", F.lit(-2.0)).alias("worst"), "vector")
+        members = labelled.join(worst, "node", "left").select(F.col("node").alias("member"), "own", F.coalesce("worst", F.lit(-2.0)).alias("worst"), "vector")
         back = Window.partitionBy("centre").orderBy(F.desc("cosine"), "member")
         reverse = (
             lists.select(F.col("other").alias("centre"), F.col("node").alias("member"), "cosine")
             .withColumn("place", F.row_number().over(back))
             .where(F.col("place") <= k)
         )
-        meetings = lists.select(F.col("node").alias("centre"), F.col("other").alias("member")).unionByName(reverse.select("centre", "member")).distinct()
+        near = lists if known is None else lists.unionByName(known)
+        meetings = near.select(F.col("node").alias("centre"), F.col("other").alias("member")).unionByName(reverse.select("centre", "member")).distinct()
         introduced = (
             meetings.join(members, "member")
             .withColumn("bucket", F.pmod(F.xxhash64("centre"), F.lit(buckets)))
             .groupBy("bucket")
             .applyInArrow(_introduce(k), LINKS)
         )
-        lists = stored(_nearest(lists.select("node", "other", "cosine").unionByName(introduced), k), f"lists-{round_}")
-        if _audit(vectors, lists, least, k, audited) >= recall:
-            break
-    return lists.select("node", "other", "cosine").unionByName(bridges)
+        lists = stored(_nearest(lists.drop("place").unionByName(introduced), k), f"lists-{round_}")
+
+        links = start.where("bridge").select("node", "other").unionByName(lists.where(F.col("cosine") >= least).select("node", "other"))
+        if links.isEmpty():
+            links = stored(_audit(labelled, least, audited), f"audit-{round_}")
+            if links.isEmpty():
+                return components
+        edges = links.unionByName(components.select(F.col("id").alias("node"), F.col("component").alias("other")))
+        components = stored(connected_components(edges, "node", "other"), f"components-{round_}")
+        labelled = vectors.join(components.withColumnRenamed("id", "node"), "node", "left").select("node", "vector", F.coalesce("component", "node").alias("own"))
 
 
-def _audit(vectors: DataFrame, lists: DataFrame, limit: float, k: int, audited: int) -> float:
-    """The share of the `k` nearest neighbours with a cosine of at least `limit`
-    of up to `audited` vectors that their lists hold. A neighbour as near as the farthest true one counts."""
-    rows = vectors.orderBy(F.xxhash64("node", F.lit(4))).limit(audited).collect()
-    if len(rows) < 2:
-        return 1.0
-    ids = [r["node"] for r in rows]
-    probes = _unit(pa.array([r["vector"] for r in rows]))
+def _audit(labelled: DataFrame, least: float, audited: int) -> DataFrame:
+    """(`node`, `other`): links of up to `audited` vectors to other components,
+    from a comparison with all rows."""
+    rows = labelled.orderBy(F.xxhash64("node", F.lit(4))).limit(audited).collect()
+    ids, owners = np.array([r["node"] for r in rows], dtype=np.int64), np.array([r["own"] for r in rows], dtype=np.int64)
+    probes = _unit(pa.array([r["vector"] for r in rows])) if rows else None
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cosine, own = probes @ _unit(batch.column(1)).T, batch.column(0).to_numpy()
-            for i, row in zip(ids, cosine, strict=True):
-                row[own == i] = -2
-                best = np.sort(row)[::-1][:k]
-                yield pa.RecordBatch.from_arrays([pa.array([i] * len(best), pa.int64()), pa.array(best)], names=["node", "cosine"])
+            node, own = batch.column(0).to_numpy(), batch.column(2).to_numpy()
+            a, b = np.nonzero((probes @ _unit(batch.column(1)).T >= least) & (owners[:, None] != own[None, :]))
+            yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(node[b])], names=["node", "other"])
 
-    best = Window.partitionBy("node").orderBy(F.desc("cosine"))
-    true = vectors.mapInArrow(compare, "node long, cosine double").where(F.col("cosine") >= limit).withColumn("place", F.row_number().over(best)).where(F.col("place") <= k)
-    least = true.groupBy("node").agg(F.min("cosine").alias("least"), F.count("*").alias("true"))
-    held = lists.join(F.broadcast(least), "node").groupBy("node").agg(F.sum((F.col("cosine") >= F.col("least") - 1e-9).cast("int")).alias("held"))
-    row = least.join(held, "node", "left").agg(F.sum(F.least(F.coalesce("held", F.lit(0)), "true")) / F.sum("true")).first()
-    return row[0] if row[0] is not None else 1.0
+    return labelled.select("node", "vector", "own").mapInArrow(compare, "node long, other long")
 
 
 def _count_links(least: float):
@@ -202,7 +226,7 @@ def _count_links(least: float):
     return run
 
 
-def near_duplicate_vectors(table: DataFrame, least: float = 0.95, k: int = 10, recall: float = 0.97) -> DataFrame:
+def near_duplicate_vectors(table: DataFrame, least: float = 0.95, k: int = 10) -> DataFrame:
     """(`vec_id`, `n_links`, `component_id`, `kept`) for every row of `table`
     (`vec_id`, unique, and `embedding`).
 
@@ -220,8 +244,7 @@ def near_duplicate_vectors(table: DataFrame, least: float = 0.95, k: int = 10, r
 
     usable = stored(usable_vectors(table), "usable")
     distinct = stored(usable.groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")), "distinct")
-    lists = neighbour_lists(distinct.select("node", "vector"), stored, least, k, recall)
-    components = stored(connected_components(lists.where(F.col("cosine") >= least), "node", "other"), "components")
+    components = linked_components(distinct.select("node", "vector"), stored, least, k)
 
     members = components.withColumnRenamed("id", "node").join(distinct, "node")
     parts = members.groupBy("component").agg(F.count("*").alias("size"), F.ceil(F.count("*") / F.lit(BLOCK_ROWS)).cast("int").alias("parts"))

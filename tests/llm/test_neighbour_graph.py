@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 
 from linkrank.llm import neighbour_graph
 from linkrank.llm.neighbour_graph import near_duplicate_vectors
@@ -36,6 +37,16 @@ def test_links_and_components_equal_brute_force(spark, monkeypatch):
     assert all(r.kept == (r.vec_id == r.component_id) for r in found.values())
 
 
+def test_one_link_joins_two_dense_groups(spark):
+    # Only the last two vectors, 18 degrees apart, link the groups. Both have
+    # many nearer neighbours in their own group.
+    angles = np.radians([*np.linspace(-10, -1, 40), *np.linspace(19, 28, 40), 0, 18])
+    table = spark.createDataFrame([(i, [float(np.cos(a)), float(np.sin(a))], "") for i, a in enumerate(angles)], SCHEMA)
+    found = near_duplicate_vectors(table).collect()
+    assert {r.component_id for r in found} == {0}
+    assert sorted(r.n_links for r in found) == [40] * 80 + [41] * 2
+
+
 def test_few_rows(spark):
     two = spark.createDataFrame([(4, [1.0, 0.0], ""), (3, [2.0, 0.0], "")], SCHEMA)
     assert sorted(map(tuple, near_duplicate_vectors(two).collect())) == [(3, 1, 3, True), (4, 1, 3, False)]
