@@ -5,13 +5,13 @@ leaf. A query walks the tree best bin first: a priority queue always opens the
 branch whose centre is nearest, so leaves come in the order of their promise.
 How many leaves to visit is calibrated: some queries are compared with all
 vectors, and visits are widened until enough of their true neighbours lie in
-the visited leaves.
+the visited leaves. A query whose leaves are nearly empty visits more of them.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -78,13 +78,15 @@ def file_under_leaves(root: Node, x: np.ndarray) -> np.ndarray:
     return out
 
 
-def best_leaves(root: Node, query: np.ndarray, visits: int) -> list[int]:
-    """The first `visits` leaves of a best-bin-first walk."""
-    queue, found, count = [(0.0, 0, root)], [], 0
-    while queue and len(found) < visits:
+def best_leaves(root: Node, query: np.ndarray, visits: int, sizes: Mapping[int, int] | None = None, rows: int = 0) -> list[int]:
+    """The first `visits` leaves of a best-bin-first walk. With the `sizes` of
+    the leaves, the walk goes on until they hold at least `rows` rows."""
+    queue, found, count, held = [(0.0, 0, root)], [], 0, 0
+    while queue and (len(found) < visits or (sizes is not None and held < rows)):
         _, _, node = heapq.heappop(queue)
         if node.centres is None:
             found.append(node.leaf)
+            held += sizes.get(node.leaf, 0) if sizes is not None else 0
             continue
         for distance, child in zip(((node.centres - query) ** 2).sum(axis=1).tolist(), node.children, strict=True):
             count += 1
@@ -161,14 +163,14 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int = 10, recall:
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            visited = [best_leaves(root, q, visits) for q in matrix(batch.column(1))]
+            visited = [best_leaves(root, q, visits, sizes, k + 1) for q in matrix(batch.column(1))]
             yield pa.RecordBatch.from_arrays([pa.array(visited, pa.list_(pa.int32())), *batch.columns], names=["leaves", "vec_id", "vector"])
 
     kind = dict(vectors.dtypes)["vector"]
     filed = vectors.mapInArrow(file_rows, f"leaf int, vec_id long, vector {kind}")
     # A leaf meets its queries in as many groups as its rows and they need.
-    parts = filed.groupBy("leaf").agg(F.ceil(F.count("*") / F.lit(GROUP_ROWS)).cast("int").alias("parts"))
-    parts = F.broadcast(parts)  # one row per leaf of the bounded tree
+    sizes = {r["leaf"]: r["count"] for r in filed.groupBy("leaf").count().collect()}  # the tree is bounded
+    parts = F.broadcast(spark.createDataFrame([(leaf, -(-n // GROUP_ROWS)) for leaf, n in sizes.items()], "leaf int, parts int"))
     sides = -(-queries_count // GROUP_ROWS)
     rows = filed.join(parts, "leaf").select(
         "leaf", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int").alias("part"), F.explode(F.sequence(F.lit(0), F.lit(sides - 1))).alias("side"), "vec_id", "vector"

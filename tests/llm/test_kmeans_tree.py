@@ -44,6 +44,15 @@ def test_finds_the_true_neighbours(spark, monkeypatch):
     assert all(exact[q, i] == d for q, own in found.items() for d, i in own)
 
 
+def test_lonely_vectors_have_all_neighbours(spark):
+    # Nearly all vectors lie in groups of copies, which need one leaf.
+    rnd = np.random.default_rng(4)
+    x = np.concatenate([np.repeat(rnd.normal(size=(20, 8)), 150, axis=0), 40 * rnd.normal(size=(40, 8))])
+    table = spark.createDataFrame([(i, v.tolist(), "") for i, v in enumerate(x)], SCHEMA)
+    found = nearest_neighbours(table, F.col("vec_id") >= 2990).groupBy("query_id").count().collect()
+    assert {r["query_id"]: r["count"] for r in found} == dict.fromkeys(range(2990, 3040), 10)
+
+
 def test_few_rows(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0], ""), (1, [0.0, 1.0], ""), (2, [0.0, 1.0], "")], SCHEMA)
     rows = nearest_neighbours(table, F.col("vec_id") == 0).orderBy("rank").collect()
