@@ -8,7 +8,8 @@ nearer one keeps it.
 The links of the threshold found so far form connected components. The next
 round uses new planes and lists only neighbours from other components, so that
 a vector with many near copies has room for a link that leads elsewhere. Rounds
-go on until no link joins two components, and a sample of vectors, compared with
+go on until no link joins two components, the planes have brought nearly every
+pair of the threshold's cosine together, and a sample of vectors, compared with
 all others, has no link to another component either.
 
 At last each component is compared in bounded blocks, which emit counts, not
@@ -18,6 +19,7 @@ pairs.
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,6 +35,7 @@ from linkrank.sources.storage import work_path
 from linkrank.sources.tables import read_table
 
 BLOCK_ROWS = 1500
+MOST_PLANES = 12
 LINKS = "node long, other long, cosine double"
 
 
@@ -119,21 +122,26 @@ def _nearest(links: DataFrame, k: int) -> DataFrame:
     return links.groupBy("node", "other").agg(F.max("cosine").alias("cosine")).withColumn("place", F.row_number().over(order)).where(F.col("place") <= k)
 
 
-def linked_components(vectors: DataFrame, stored, least: float, k: int = 10, planes: int = 3, audited: int = 500) -> DataFrame:
+def linked_components(vectors: DataFrame, stored, least: float, k: int = 10, recall: float = 0.97, planes: int = 3, audited: int = 500) -> DataFrame:
     """(`id`, `component`) of every row of `vectors` (`node`, `vector`), which
     hold distinct vectors, that has a link: a cosine of at least `least`.
 
     Each round searches links between the components known so far. Rounds end
-    when one finds none and none of `audited` vectors has a link to another
-    component."""
+    when one finds none, a pair with a cosine of `least` has met in some block
+    with a chance of at least `recall`, and none of `audited` vectors has a
+    link to another component. Each round raises that chance, whether or not
+    the table has links to measure it by."""
     count = vectors.count()
     width = len((vectors.first() or {"vector": []})["vector"])
     bits = max(0, int(np.log2(max(1, count) / 300)))
     buckets = max(1, count // 1500)
     kind = dict(vectors.dtypes)["vector"]
+    # A random plane parts two vectors with a chance of their angle / pi.
+    together = (1 - np.arccos(least) / np.pi) ** bits
     components = vectors.sparkSession.createDataFrame([], "id long, component long")
     labelled = vectors.withColumn("own", F.col("node"))
     lists = known = None
+    missed = 1.0
     for round_ in itertools.count():
         if lists is not None:
             known = lists if known is None else stored(_nearest(known.drop("place").unionByName(lists.drop("place")), k), f"known-{round_}")
@@ -180,8 +188,14 @@ def linked_components(vectors: DataFrame, stored, least: float, k: int = 10, pla
         )
         lists = stored(_nearest(lists.drop("place").unionByName(introduced), k), f"lists-{round_}")
 
+        # The chance that one set of planes brings a pair into one block.
+        met = together * (sizes.agg(F.sum(F.col("rows") / F.col("blocks")) / F.sum("rows")).first()[0] or 1.0)
+        missed *= (1 - met) ** planes
         links = start.where("bridge").select("node", "other").unionByName(lists.where(F.col("cosine") >= least).select("node", "other"))
         if links.isEmpty():
+            if missed > 1 - recall:
+                planes = min(MOST_PLANES, math.ceil(math.log((1 - recall) / missed) / math.log(1 - met)))
+                continue
             links = stored(_audit(labelled, least, audited), f"audit-{round_}")
             if links.isEmpty():
                 return components
@@ -226,7 +240,7 @@ def _count_links(least: float):
     return run
 
 
-def near_duplicate_vectors(table: DataFrame, least: float = 0.95, k: int = 10) -> DataFrame:
+def near_duplicate_vectors(table: DataFrame, least: float = 0.95, k: int = 10, recall: float = 0.97) -> DataFrame:
     """(`vec_id`, `n_links`, `component_id`, `kept`) for every row of `table`
     (`vec_id`, unique, and `embedding`).
 
@@ -244,7 +258,7 @@ def near_duplicate_vectors(table: DataFrame, least: float = 0.95, k: int = 10) -
 
     usable = stored(usable_vectors(table), "usable")
     distinct = stored(usable.groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")), "distinct")
-    components = linked_components(distinct.select("node", "vector"), stored, least, k)
+    components = linked_components(distinct.select("node", "vector"), stored, least, k, recall)
 
     members = components.withColumnRenamed("id", "node").join(distinct, "node")
     parts = members.groupBy("component").agg(F.count("*").alias("size"), F.ceil(F.count("*") / F.lit(BLOCK_ROWS)).cast("int").alias("parts"))

@@ -47,6 +47,19 @@ def test_one_link_joins_two_dense_groups(spark):
     assert sorted(r.n_links for r in found) == [40] * 80 + [41] * 2
 
 
+def test_finds_rare_links_of_a_large_table(spark):
+    rnd = np.random.default_rng(2)
+    x = rnd.normal(size=(10_000, 32))
+    x /= np.sqrt((x * x).sum(axis=1, keepdims=True))
+    aside = rnd.normal(size=(40, 32))
+    aside -= (aside * x[:40]).sum(axis=1, keepdims=True) * x[:40]
+    aside /= np.sqrt((aside * aside).sum(axis=1, keepdims=True))
+    x[40:80] = 0.951 * x[:40] + np.sqrt(1 - 0.951**2) * aside
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(len(x)), "embedding": pa.array(list(x))}))
+    linked = {r.vec_id: r.component_id for r in near_duplicate_vectors(table).where("n_links > 0").collect()}
+    assert sum(linked.get(i + 40) == i for i in range(40)) >= 39
+
+
 def test_few_rows(spark):
     two = spark.createDataFrame([(4, [1.0, 0.0], ""), (3, [2.0, 0.0], "")], SCHEMA)
     assert sorted(map(tuple, near_duplicate_vectors(two).collect())) == [(3, 1, 3, True), (4, 1, 3, False)]
