@@ -93,10 +93,14 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, powers: tuple[np.ndarray,
     return mix(sums * down[starts]), np.searchsorted(starts, offsets)
 
 
-def hashed_chunks(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Runs of texts as by `text_chunks`, each with its `word_hashes`."""
+def hashed_chunks(
+    column: pa.Array | pa.ChunkedArray, read_as: np.ndarray | None = None
+) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Runs of texts as by `text_chunks`, each with its `word_hashes`. For other
+    words, `read_as` names the byte to read for each of the 256 bytes."""
     powers = _powers(0)
     for first, data, offsets in text_chunks(column):
+        data = data if read_as is None else read_as[data]
         if len(data) > len(powers[0]):
             powers = _powers(len(data))
         yield first, data, offsets, *word_hashes(data, offsets, powers)

@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def usable_vectors(table: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
-    """(`vec_id`, `vector`) of the rows whose vector can be compared.
+def usable_vectors(
+    table: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding", zeros: bool = False, keep: Sequence[str] = ()
+) -> DataFrame:
+    """(`vec_id`, `vector`, `*keep`) of the rows whose vector can be compared.
 
-    Null vectors, zero vectors, vectors with null or non-finite components and
-    those whose length is not the table's most common one are left out."""
+    Null vectors, zero vectors (except with `zeros`), vectors with null or
+    non-finite components and those whose length is not the table's most common
+    one are left out."""
     vector = F.col(vector_column)
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
-    rows = table.select(F.col(id_column).cast("bigint").alias("vec_id"), vector.alias("vector")).where(
-        F.col("vec_id").isNotNull() & F.col("vector").isNotNull() & F.forall("vector", finite) & F.exists("vector", lambda x: x != 0)
+    rows = table.select(F.col(id_column).cast("bigint").alias("vec_id"), vector.alias("vector"), *keep).where(
+        F.col("vec_id").isNotNull() & F.col("vector").isNotNull() & F.forall("vector", finite)
     )
+    if not zeros:
+        rows = rows.where(F.exists("vector", lambda x: x != 0))
     width = rows.agg(F.mode(F.size("vector"), deterministic=True)).first()[0]
     return rows.where(F.size("vector") == F.lit(width if width is not None else 0))
 
