@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from linkrank.llm.vectors import matrix, usable_vectors
+from linkrank.llm.vectors import larger_tables, matrix, usable_vectors
 from linkrank.sources.storage import work_path
 
 ANCHORS = 5_000
@@ -79,18 +79,6 @@ def _summarise(segments: Sequence[int], scale: float):
     return run
 
 
-def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The batches of a task, joined to about `STEP_ROWS` rows."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        held.append(batch)
-        if sum(b.num_rows for b in held) >= STEP_ROWS:
-            yield pa.Table.from_batches(held)
-            held = []
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def _best_within(anchors: Vectors, windows: list[np.ndarray], same_label: bool, k: int, segments: Sequence[int]):
     """For every anchor and each of its `windows` (least and greatest score) the
     task's `k` best rows with the anchor's label, or with another one."""
@@ -104,7 +92,7 @@ def _best_within(anchors: Vectors, windows: list[np.ndarray], same_label: bool,
             floor = [score[-1] if len(score) == k else -np.inf for _, score in best[anchor]]
             return np.maximum(windows[anchor][:, 0], floor)
 
-        for table in _steps(batches):
+        for table in larger_tables(batches, STEP_ROWS):
             rows = _read(table, segments)
             for begin in range(0, len(anchors.ids), STEP_ANCHORS):
                 part = slice(begin, begin + STEP_ANCHORS)

@@ -6,6 +6,11 @@ branch whose centre is nearest, so leaves come in the order of their promise.
 How many leaves to visit is calibrated: some queries are compared with all
 vectors, and visits are widened until enough of their true neighbours lie in
 the visited leaves. A query whose leaves are nearly empty visits more of them.
+
+Leaves grow with the sample, so that their number, and with it the number of
+visits, doesn't. The vectors are stored in the order of their leaves. Queries
+travel to them in groups of bounded size, and each task returns the best of all
+the leaves that it holds.
 """
 
 from __future__ import annotations
@@ -20,11 +25,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from linkrank.llm.vectors import matrix, usable_vectors
+from linkrank.llm.vectors import larger_tables, matrix, usable_vectors
 from linkrank.sources.storage import work_path
 from linkrank.sources.tables import read_table
 
-GROUP_ROWS = 20_000
+QUERIES = 5_000
+STEP_ROWS = 8_192
+LEAVES = 40
 
 
 @dataclass
@@ -132,6 +139,30 @@ def _calibrated_visits(vectors: DataFrame, root: Node, leaves: int, k: int, reca
     return int(needed[min(len(needed) - 1, int(np.ceil(recall * len(needed))) - 1)]) if len(needed) else 1
 
 
+def _best_in_leaves(queries: np.ndarray, ids: np.ndarray, visited: list[list[int]], leaves: int, k: int):
+    """The task's `k` nearest rows of every query among the leaves it visits."""
+    visits = np.zeros((len(ids), leaves), dtype=bool)
+    for query, own in enumerate(visited):
+        visits[query, own] = True
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = (np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64), np.empty(0))
+        for table in larger_tables(batches, STEP_ROWS):
+            leaf, row_ids, x = table["leaf"].to_numpy(), table["vec_id"].to_numpy(), matrix(table["vector"])
+            found = [best]
+            for own in np.unique(leaf):
+                asked, rows = np.flatnonzero(visits[:, own]), np.flatnonzero(leaf == own)
+                found.append(nearest_rows(queries[asked], ids[asked], x[rows], row_ids[rows], k))
+            query, row, distance = (np.concatenate(part) for part in zip(*found, strict=True))
+            order = np.lexsort((row, distance, query))
+            query = query[order]
+            order = order[np.arange(len(query)) - np.searchsorted(query, query) < k]
+            best = tuple(np.concatenate(part)[order] for part in zip(*found, strict=True))
+        yield pa.RecordBatch.from_arrays([pa.array(best[0], pa.int64()), pa.array(best[1], pa.int64()), pa.array(best[2])], names=["query_id", "vec_id", "score"])
+
+    return run
+
+
 def nearest_neighbours(table: DataFrame, is_query: Column, k: int = 10, recall: float = 0.97, max_sample: int = 40_000, probes: int = 200) -> DataFrame:
     """(`query_id`, `rank`, `vec_id`, `score`): the `k` nearest other rows of
     every row for which `is_query` (over `vec_id`) holds, by Euclidean distance
@@ -140,20 +171,19 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int = 10, recall:
     `table` has `vec_id` (unique) and `embedding`. Vectors that can't be
     compared (see `usable_vectors`) take no part. The tree is fitted on
     `max_sample` vectors at most and files all of them; `probes` queries at
-    most calibrate the number of leaf visits to `recall`. Large leaves are
-    searched in parts, so their size doesn't matter."""
+    most calibrate the number of leaf visits to `recall`. A leaf of any size is
+    spread over as many tasks as it fills."""
     spark = table.sparkSession
-    path = work_path(spark, "kmeans-tree")
+    path, schema = work_path(spark, "kmeans-tree"), "query_id long, rank int, vec_id long, score double"
     usable = usable_vectors(table)
     usable.write.parquet(f"{path}/vectors")
     vectors = spark.read.schema(usable.schema).parquet(f"{path}/vectors")
-    schema = "query_id long, rank int, vec_id long, score double"
     count, queries_count = vectors.count(), vectors.where(is_query).count()
     if count < 2 or not queries_count:
         return spark.createDataFrame([], schema)
     part = int(1_000_000 * min(1.0, max_sample / count))
     sample = vectors.where((F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < part) | (F.lit(count) < 1000)).select("vector").toArrow()
-    root, leaves = fit_tree(matrix(sample["vector"]))
+    root, leaves = fit_tree(matrix(sample["vector"]), leaf_size=max(60, len(sample) // LEAVES))
     visits = _calibrated_visits(vectors, root, leaves, k, recall, probes)
 
     def file_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,38 +191,26 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int = 10, recall:
             leaf = file_under_leaves(root, matrix(batch.column(1)))
             yield pa.RecordBatch.from_arrays([pa.array(leaf), *batch.columns], names=["leaf", "vec_id", "vector"])
 
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            visited = [best_leaves(root, q, visits, sizes, k + 1) for q in matrix(batch.column(1))]
-            yield pa.RecordBatch.from_arrays([pa.array(visited, pa.list_(pa.int32())), *batch.columns], names=["leaves", "vec_id", "vector"])
-
-    kind = dict(vectors.dtypes)["vector"]
-    filed = vectors.mapInArrow(file_rows, f"leaf int, vec_id long, vector {kind}")
-    # A leaf meets its queries in as many groups as its rows and they need.
+    filed = vectors.mapInArrow(file_rows, f"leaf int, vec_id long, vector {dict(vectors.dtypes)['vector']}")
+    filed.repartitionByRange("leaf", F.xxhash64("vec_id")).write.parquet(f"{path}/leaves")
+    filed = spark.read.schema(filed.schema).parquet(f"{path}/leaves")
     sizes = {r["leaf"]: r["count"] for r in filed.groupBy("leaf").count().collect()}  # the tree is bounded
-    parts = F.broadcast(spark.createDataFrame([(leaf, -(-n // GROUP_ROWS)) for leaf, n in sizes.items()], "leaf int, parts int"))
-    sides = -(-queries_count // GROUP_ROWS)
-    rows = filed.join(parts, "leaf").select(
-        "leaf", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int").alias("part"), F.explode(F.sequence(F.lit(0), F.lit(sides - 1))).alias("side"), "vec_id", "vector"
-    )
-    asked = (
-        vectors.where(is_query)
-        .mapInArrow(walk, f"leaves array<int>, vec_id long, vector {kind}")
-        .withColumn("leaf", F.explode("leaves"))
-        .join(parts, "leaf")
-        .select("leaf", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.pmod(F.xxhash64("vec_id"), F.lit(sides)).cast("int").alias("side"), "vec_id", "vector")
-    )
-
-    def search(asked: pa.Table, rows: pa.Table) -> pa.Table:
-        found = (np.empty(0, int), np.empty(0, int), np.empty(0))
-        if len(asked) and len(rows):
-            found = nearest_rows(matrix(asked["vector"]), asked["vec_id"].to_numpy(), matrix(rows["vector"]), rows["vec_id"].to_numpy(), k)
-        return pa.table({"query_id": pa.array(found[0], pa.int64()), "vec_id": pa.array(found[1], pa.int64()), "score": found[2]})
-
-    keys = ["leaf", "part", "side"]
-    found = asked.groupBy(*keys).cogroup(rows.groupBy(*keys)).applyInArrow(search, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    groups = -(-queries_count // QUERIES)
+    spark.createDataFrame([], schema).write.parquet(f"{path}/found/group=0")
+    for group in range(groups):
+        asked = vectors.where(is_query & (F.pmod(F.xxhash64("vec_id"), F.lit(groups)) == group)).toArrow()
+        if len(asked):
+            queries, ids = matrix(asked["vector"]), asked["vec_id"].to_numpy()
+            visited = [best_leaves(root, q, visits, sizes, k + 1) for q in queries]
+            (
+                filed.mapInArrow(_best_in_leaves(queries, ids, visited, leaves, k), "query_id long, vec_id long, score double")
+                .withColumn("rank", F.row_number().over(order))
+                .where(F.col("rank") <= k)
+                .select("query_id", "rank", "vec_id", "score")
+                .write.parquet(f"{path}/found/group={group + 1}")
+            )
+    return spark.read.schema(schema).parquet(f"{path}/found").drop("group")
 
 
 def neighbours_of_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,8 @@ def test_finds_the_true_neighbours(spark, monkeypatch):
     odd = [(9000, None, ""), (9100, [0.0] * 8, ""), (9200, [1.0, None] + [0.0] * 6, ""), (9300, [float("nan")] * 8, ""), (9400, [float("inf")] * 8, ""), (9500, [1.0], ""), (9600, [], "")]
     table = spark.createDataFrame(rows + odd, SCHEMA)
     want = plain(range(len(x)), x, set(range(0, len(x), 20)), 10)
-    monkeypatch.setattr(kmeans_tree, "GROUP_ROWS", 40)
+    monkeypatch.setattr(kmeans_tree, "QUERIES", 30)
+    monkeypatch.setattr(kmeans_tree, "STEP_ROWS", 40)
     found = {}
     for r in nearest_neighbours(table, F.col("vec_id") % 20 == 0).orderBy("query_id", "rank").collect():
         found.setdefault(r.query_id, []).append((r.score, r.vec_id))
