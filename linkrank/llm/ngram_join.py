@@ -266,8 +266,10 @@ def _search_group(percent: int):
 def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """(`doc_id`, `n_shingles`, `component_id`) for every row of `docs`.
 
-    `docs` needs `doc_id` (unique, not null) and `text`; other columns are
-    ignored. Two documents are linked when 100 * common shingles >= `percent`
+    `docs` needs `doc_id` and `text`; other columns are ignored. Rows with the
+    same id are one document with several texts: whatever is linked to one of
+    them is linked to all. A row with a null id is compared with nothing and has
+    a null `component_id`. Two documents are linked when 100 * common shingles >= `percent`
     * all shingles of both; `component_id` is the least `doc_id` reachable by
     links. A text with fewer than `words` words has its word sequence as its
     only shingle. A null, empty or blank text has no shingles and no links.
@@ -276,14 +278,16 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80
     """
     spark = docs.sparkSession
     use_small_batches(spark)
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    texts = rows.where("doc_id IS NOT NULL")
     folder = work_path(spark, "ngram-join")
 
     def stored(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(f"{folder}/{name}")
         return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
 
-    sizes = stored(texts.mapInArrow(_summaries(words), "doc_id long, n_shingles long, key_a long, key_b long"), "sizes")
+    summary = "doc_id long, n_shingles long, key_a long, key_b long"
+    sizes = stored(texts.mapInArrow(_summaries(words), summary), "sizes")
     total = sizes.agg(F.sum("n_shingles")).first()[0] or 0
     set_key = ["n_shingles", "key_a", "key_b"]
     firsts = stored(
@@ -314,7 +318,9 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80
         "named",
     )
     with_sets = join_group_values(sizes.where("n_shingles > 0"), named, set_key, "copies").select("doc_id", "n_shingles", "component_id")
-    return with_sets.unionByName(sizes.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
+    nameless = rows.where("doc_id IS NULL").mapInArrow(_summaries(words), summary)
+    alone = sizes.where("n_shingles = 0").unionByName(nameless)
+    return with_sets.unionByName(alone.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
 
 
 def _links_within(sets: DataFrame, percent: int, stored) -> DataFrame:

@@ -99,3 +99,12 @@ def test_components_equal_brute_force(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert near_duplicate_components(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_null_and_repeated_ids(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(None, text), (None, text), (None, ""), (5, text), (5, text), (3, text + " x"), (9, "a b c d e f"), (9, "g h i j k l"), (10, "g h i j k l")]
+    found = near_duplicate_components(spark.createDataFrame(rows, "doc_id long, text string"), words=5, percent=80).collect()
+    assert sorted((r.doc_id or 0, r.n_shingles, r.component_id or 0) for r in found) == [
+        (0, 0, 0), (0, 56, 0), (0, 56, 0), (3, 57, 3), (5, 56, 3), (5, 56, 3), (9, 2, 9), (9, 2, 9), (10, 2, 9),
+    ]
