@@ -11,6 +11,9 @@ columns of `docs`:
 5. pack: the words of every document get a place in a training sequence.
 
 The two classifiers learn from the `labels` table in `data_dir`.
+
+Stages decide about rows, not ids: rows without a `doc_id` and rows that share
+one are kept, dropped or repeated each for itself. A null text counts as empty.
 """
 
 from __future__ import annotations
@@ -41,33 +44,57 @@ def _stored(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose `doc_id` is not in `ids`."""
-    return docs.join(_stored(ids.select("doc_id")), "doc_id", "left_anti").select(*docs.columns)
+def _with_keys(docs: DataFrame) -> tuple[DataFrame, str]:
+    """`docs` with one more column that tells all rows apart, and its name: a
+    copy of `doc_id` if that does, else a new number that is stored with the
+    rows. No column of `docs` can have its name, which is longer than theirs."""
+    key = max([*docs.columns, "row"], key=len) + "_key"
+    found = docs.agg(F.count("*").alias("rows"), F.count_distinct("doc_id").alias("ids")).first()
+    if found["rows"] == found["ids"]:
+        return docs.withColumn(key, F.col("doc_id").cast("bigint")), key
+    path = work_path(docs.sparkSession, "keyed")
+    docs.withColumn(key, F.monotonically_increasing_id()).write.parquet(path)
+    return docs.sparkSession.read.parquet(path), key
+
+
+def _as_ids(docs: DataFrame, key: str, *columns: str) -> DataFrame:
+    return docs.select(F.col(key).alias("doc_id"), *columns)
+
+
+def _without(docs: DataFrame, key: str, dropped: DataFrame) -> DataFrame:
+    """The rows of `docs` whose `key` is not among the `doc_id` of `dropped`."""
+    ids = _stored(dropped.select(F.col("doc_id").alias(key)))
+    return docs.join(ids, key, "left_anti").drop(key)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     model = train_toxicity(labelled_sample(docs, read_table(spark, data_dir, "labels"), "toxic", MAX_LABELLED))
-    return _without(docs, score_toxicity(docs, model).where("predicted = 1"))
+    rows, key = _with_keys(docs)
+    return _without(rows, key, score_toxicity(_as_ids(rows, key, "text"), model).where("predicted = 1"))
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     model = train_quality(labelled_sample(docs, read_table(spark, data_dir, "labels"), "quality", MAX_LABELLED))
-    return _without(docs, score_quality(docs, model).where("predicted = 0"))
+    rows, key = _with_keys(docs)
+    return _without(rows, key, score_quality(_as_ids(rows, key, "text"), model).where("predicted = 0"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Five-word shingles, similarity of 0.8 or more; the least `doc_id` of a
-    group stays."""
-    groups = near_duplicate_components(docs, words=5, percent=80)
-    return _without(docs, groups.where("doc_id != component_id"))
+    """Five-word shingles, similarity of 0.8 or more. Of each group the least
+    `doc_id` stays, or the first row if ids are missing or repeated. Texts
+    without words are nobody's copies."""
+    rows, key = _with_keys(docs)
+    groups = near_duplicate_components(_as_ids(rows, key, "text"), words=5, percent=80)
+    return _without(rows, key, groups.where("doc_id != component_id"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """A document that the mix holds twice has two rows."""
-    copies = mix_sources(docs.select("doc_id", "text", "source")).where("copies > 0").select("doc_id", "copies")
-    joined = docs.join(_stored(copies), "doc_id")
-    return joined.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    rows, key = _with_keys(docs)
+    copies = mix_sources(_as_ids(rows, key, "text", "source")).where("copies > 0")
+    copies = _stored(copies.select(F.col("doc_id").alias(key), F.sequence(F.lit(1), "copies").alias(f"{key}_copies")))
+    joined = rows.join(copies, key)
+    return joined.select(*docs.columns, F.explode(f"{key}_copies").alias(key)).drop(key)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
