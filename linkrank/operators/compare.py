@@ -8,43 +8,20 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.operators.graph import Graph, edge_weights, vertex_ids
 from linkrank.operators.ordering import average_positions, top_k_per_key
-from linkrank.operators.pagerank import DEFAULT_DAMPING, MODES, pagerank, weighted_pairs
-from linkrank.sources.storage import shared_dir
-
-
-def rank_all_modes(graph: Graph, modes: Sequence[str] = MODES, concurrent: bool = True, **options) -> DataFrame:
-    """(`mode`, `id`, `rank`) for every requested mode. The weighted edge
-    pairs are computed once for all modes, and each mode's ranks are
-    materialized by its own loop, so the union only reads saved results.
-
-    The modes are independent, so by default their loops are submitted from
-    one thread each and Spark's scheduler overlaps their jobs."""
-    shared_dir(graph.spark)
-    pairs = weighted_pairs(graph.edges, graph.keys).persist(StorageLevel.MEMORY_AND_DISK)
-
-    def run(mode: str) -> DataFrame:
-        return pagerank(graph, mode, pairs=pairs, **options).select(F.lit(mode).alias("mode"), "id", "rank")
-
-    try:
-        if concurrent and len(modes) > 1:
-            with ThreadPoolExecutor(max_workers=len(modes)) as pool:
-                parts = list(pool.map(run, modes))
-        else:
-            parts = [run(m) for m in modes]
-    finally:
-        pairs.unpersist()
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+from linkrank.operators.pagerank import DEFAULT_DAMPING, MODES
+from linkrank.operators.together import long_form, pagerank_modes
+
+
+def rank_all_modes(graph: Graph, modes: Sequence[str] = MODES, **options) -> DataFrame:
+    """(`mode`, `id`, `rank`) for every requested mode, all ranked in one loop
+    over one copy of the links."""
+    return long_form(pagerank_modes(graph, modes, **options), list(modes), "mode")
 
 
 def _mode_table(spark, modes: Sequence[str]) -> DataFrame:

@@ -53,6 +53,7 @@ from linkrank.sources.storage import shared_dir
 MODES = ("standard", "dense", "normalized", "sparse", "self_retaining")
 DEFAULT_DAMPING = 0.85
 DEFAULT_ITERATIONS = 10
+RANGE_IDS = 100_000
 
 
 def _check_mode(mode: str) -> None:
@@ -145,7 +146,7 @@ def prepare_transitions(
     links = pairs.select(*k, "src", "dst", "weight")
     if self_pairs is not None:
         links = links.unionByName(
-            self_pairs.select(*k, F.col("id").alias("src"), F.col("id").alias("dst"), F.col("weight").cast("double"))
+            self_pairs.select(*k, F.col("id").alias("src"), F.col("id").alias("dst"), "weight")
         )
     if n_hot:
         salted = links.join(F.broadcast(hot), [*k, "src"], "left").select(
@@ -180,29 +181,32 @@ def prepare_transitions(
     return Transitions(laid_out, salts, tuple(k), pairs if owned else None)
 
 
-def propagate_step(trans: Transitions, ranks: DataFrame, carry: Sequence[str] = (), previous: bool = False) -> DataFrame:
-    """Contributions `rank * weight` per link, as (`*keys`, `id` = target,
-    `c`, `*carry`), before summation. Only ranked sources send. With
-    `previous`, a zero-weight self link also reports its vertex's current
-    rank as `prev`."""
+def linked_ranks(trans: Transitions, ranks: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The cached links whose source has a row in `ranks`, with that row's
+    `columns`.
+
+    The links stay where they are; the rank table (one row per vertex) moves to
+    them, or is broadcast when adaptive execution finds it under the broadcast
+    size limit. The row of a hot source goes to each part of its links."""
     k = list(trans.keys)
-    src_ranks = ranks.select(*k, F.col("id").alias("src"), "rank", *carry)
+    src_ranks = ranks.select(*k, F.col("id").alias("src"), *columns)
     on = [*k, "src"]
     if trans.salts is not None:
         src_ranks = src_ranks.join(F.broadcast(trans.salts), on, "left").select(
-            *k,
-            "src",
-            "rank",
-            *carry,
-            F.explode(F.coalesce(F.col("salts"), F.array(F.lit(0)))).alias("salt"),
+            *k, "src", *columns, F.explode(F.coalesce(F.col("salts"), F.array(F.lit(0)))).alias("salt")
         )
         on = [*k, "src", "salt"]
+    return trans.edges.join(src_ranks, on)
+
+
+def propagate_step(trans: Transitions, ranks: DataFrame, carry: Sequence[str] = (), previous: bool = False) -> DataFrame:
+    """Contributions `rank * weight` per link, as (`*keys`, `id` = target,
+    `c`, `*carry`), before summation. Only ranked sources send. With
+    `previous`, a zero-weight self link also reports its vertex's current
+    rank as `prev`."""
     extra = [F.when(F.col("weight") == 0.0, F.col("rank")).alias("prev")] if previous else []
-    # The cached edges stay where they are; the rank table (one row per
-    # vertex) moves to them, or is broadcast when adaptive execution finds it
-    # under the broadcast size limit.
-    return trans.edges.join(src_ranks, on).select(
-        *k, F.col("dst").alias("id"), (F.col("rank") * F.col("weight")).alias("c"), *carry, *extra
+    return linked_ranks(trans, ranks, ["rank", *carry]).select(
+        *trans.keys, F.col("dst").alias("id"), (F.col("rank") * F.col("weight")).alias("c"), *carry, *extra
     )
 
 
@@ -211,14 +215,23 @@ def propagate(weighted_edges: DataFrame, ranks: DataFrame) -> DataFrame:
     ranked source, `incoming` = sum of `rank * weight` over its edge rows.
 
     `weighted_edges` has (`src`, `dst`, `weight`), one row per edge row;
-    `ranks` has (`id`, `rank`). No damping or teleport is applied."""
-    contrib = weighted_edges.join(ranks.select(F.col("id").alias("src"), "rank"), "src").select(
+    `ranks` has (`id`, `rank`), one row per id. No damping or teleport is
+    applied."""
+    return sent_ranks(weighted_edges, ranks).groupBy("id").agg(F.sum("c").alias("incoming"))
+
+
+def sent_ranks(weighted_edges: DataFrame, ranks: DataFrame) -> DataFrame:
+    """What every edge row of a ranked source carries: (`id` = target, `c`). The
+    edges of a source with a large part of all rows are not gathered in one
+    task; its rank is brought to them instead."""
+    sources = weighted_edges.groupBy("src").agg(F.count("*").alias("rows"))
+    ranked = sources.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
+    return join_group_values(weighted_edges, ranked, ["src"], "rows").select(
         F.col("dst").alias("id"), (F.col("rank") * F.col("weight")).alias("c")
     )
-    return contrib.groupBy("id").agg(F.sum("c").alias("incoming"))
 
 
-class _Checkpointer:
+class Checkpointer:
     """Persists each step's ranks and cuts the lineage every `every` steps
     with a reliable checkpoint in the shared folder."""
 
@@ -242,15 +255,27 @@ class _Checkpointer:
         self.held = []
 
 
-def _dense_range(graph: Graph, n_table: DataFrame | None, n: int | None) -> DataFrame:
-    """Ids 0..N-1 (per key): `spark.range` for one graph; for keyed graphs one
-    range up to the largest N, joined to the per-key counts on `id < n`."""
-    spark = graph.spark
+def dense_range(graph: Graph, n_table: DataFrame | None, n: int | None) -> DataFrame:
+    """Ids 0..N-1 (per key). For keyed graphs each range is cut into pieces of
+    `RANGE_IDS` ids, which are spread over the tasks and filled in there."""
     k = list(graph.keys)
     if not k:
-        return spark.range(n).select(F.col("id"))
-    top = n_table.agg(F.max("n")).first()[0] or 0
-    return spark.range(top).join(n_table.select(*k, "n"), F.col("id") < F.col("n")).select(*k, "id")
+        return graph.spark.range(n).select(F.col("id"))
+    size = F.lit(RANGE_IDS).cast("bigint")
+    pieces = n_table.where("n > 0").select(*k, "n", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n") - 1, size)).alias("first"))
+    last = F.least(F.col("first") + size, F.col("n")) - 1
+    return pieces.repartition(*k, "first").select(*k, F.explode(F.sequence("first", last)).alias("id"))
+
+
+def check_dense(edges: DataFrame, n: Column) -> None:
+    """Raise `ValueError` if an id outside 0..N-1 cites into that range."""
+    outside = (F.col("src") < 0) | (F.col("src") >= n)
+    bad = edges.where(outside & (F.col("dst") >= 0) & (F.col("dst") < n)).select("src", "dst").limit(1).collect()
+    if bad:
+        raise ValueError(
+            f"dense mode needs every citing id inside 0..N-1 when it cites into that range; "
+            f"found {bad[0]['src']} -> {bad[0]['dst']}"
+        )
 
 
 def pagerank(
@@ -316,15 +341,7 @@ def pagerank(
     edges = graph.edges.select(*k, "src", "dst")
     dst_filter = None
     if mode == "dense":
-        check = attach_n(edges).where(
-            ((F.col("src") < 0) | (F.col("src") >= n_col)) & (F.col("dst") >= 0) & (F.col("dst") < n_col)
-        )
-        bad = check.select("src", "dst").limit(1).collect()
-        if bad:
-            raise ValueError(
-                f"dense mode needs every citing id inside 0..N-1 when it cites into that range; "
-                f"found {bad[0]['src']} -> {bad[0]['dst']}"
-            )
+        check_dense(attach_n(edges), n_col)
         if k:
             # Weights first: out-degrees count targets outside the range too.
             weighted = weighted_pairs(edges, k) if pairs is None else pairs
@@ -338,7 +355,7 @@ def pagerank(
     if mode in ("standard", "normalized"):
         members = vertex_ids(graph)
     elif mode in ("dense", "self_retaining"):
-        members = _dense_range(graph, n_table, n)
+        members = dense_range(graph, n_table, n)
     else:
         members = None
     self_weight = 1.0 if mode == "self_retaining" else 0.0
@@ -358,7 +375,7 @@ def pagerank(
         m = members.unionByName(citing).groupBy(*k, "id").agg(F.count("*").alias("m"))
         ranks = with_teleport(m, F.col("m") / n_col)
 
-    ckpt = _Checkpointer(spark, checkpoint_every)
+    ckpt = Checkpointer(spark, checkpoint_every)
     try:
         if start is None and iterations == 0:
             ranks = ckpt.step(ranks, 0, True)

@@ -8,10 +8,12 @@ filter pushdown apply.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from linkrank.operators.graph import Graph, graph_from_tables
-from linkrank.sources.storage import is_directory
+from linkrank.sources.storage import is_committed, is_directory, list_children
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -47,3 +49,28 @@ def graph_lines(spark: SparkSession, data_dir: str, dataset: str | None = None)
     or all of them."""
     lines = read_table(spark, data_dir, "graph_lines").select("dataset", "line_no", "value")
     return lines if dataset is None else lines.where(lines.dataset == dataset)
+
+
+def publish_partition(rows: DataFrame, table: str, partition: str) -> None:
+    """Replace the rows of one partition (`column=value`) of a published table.
+
+    The rows go to a new folder `version=<number>-<random>` of the partition.
+    Spark writes its commit marker last, and `read_partitions` reads the newest
+    version that has one, so a reader never meets half-written rows, and a
+    writer that stops midway changes nothing. Earlier versions stay until they
+    are cleaned up."""
+    folder = f"{table.rstrip('/')}/{partition}"
+    versions = [int(name.split("=")[1].split("-")[0]) for name in list_children(rows.sparkSession, folder) if name.startswith("version=")]
+    rows.write.mode("errorifexists").parquet(f"{folder}/version={max(versions, default=0) + 1:08d}-{uuid.uuid4().hex[:8]}")
+
+
+def read_partitions(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """The newest complete version of every partition of a published table."""
+    table, newest = table.rstrip("/"), []
+    for partition in list_children(spark, table):
+        versions = sorted(v for v in list_children(spark, f"{table}/{partition}") if v.startswith("version="))
+        newest += [f"{table}/{partition}/{v}" for v in versions if is_committed(spark, f"{table}/{partition}/{v}")][-1:]
+    if not newest:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).option("basePath", table).parquet(*newest)
+    return rows.select(*spark.createDataFrame([], schema).columns)
