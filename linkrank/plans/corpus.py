@@ -17,6 +17,7 @@ from linkrank.operators import approx, compare, graph as g, quality
 from linkrank.operators.components import connected_components
 from linkrank.operators.ordering import sort_ranks, top_k, top_k_labeled
 from linkrank.operators.pagerank import MODES, pagerank, pagerank_until_converged, propagate
+from linkrank.operators.related import related_works
 from linkrank.operators.skew import join_group_values
 from linkrank.sources.graph_text import write_graph_text
 from linkrank.sources.storage import work_path
@@ -277,3 +278,9 @@ def rank_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     log.info("largest gap after ten steps: %s", gaps.agg(F.max("gap")).first()[0])
     return gaps
+
+
+def related_articles(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For every cited work the k works cited by most nearly the same articles,
+    as reading suggestions beside the ranking."""
+    return related_works(read_table(spark, data_dir, "citations").select("src", "dst"), k)

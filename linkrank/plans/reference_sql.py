@@ -524,6 +524,22 @@ SELECT make_date(2024, k::INT, 1) AS month, position::INT AS position, id, rank
 )
 
 
+RELATED_ARTICLES_SQL = """
+WITH cited AS (SELECT DISTINCT dst AS id, src FROM citations),
+sizes AS (SELECT id, count(*) AS n FROM cited GROUP BY id),
+pairs AS (
+  SELECT a.id, b.id AS related_id, count(*) AS common
+  FROM cited a JOIN cited b ON a.src = b.src AND a.id <> b.id GROUP BY a.id, b.id
+),
+scored AS (
+  SELECT p.*, p.common / (a.n + b.n - p.common) AS score
+  FROM pairs p JOIN sizes a ON a.id = p.id JOIN sizes b ON b.id = p.related_id
+)
+SELECT id, CAST(row_number() OVER (PARTITION BY id ORDER BY score DESC, related_id) AS INTEGER) AS position, related_id, common, score
+FROM scored QUALIFY position <= 10
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Job name -> SQL stating its result."""
     return {
@@ -595,4 +611,5 @@ def reference_sql() -> dict[str, str]:
         "failed_run_report": FAILED_RUN_REPORT_SQL,
         "runtime_model": RUNTIME_MODEL_SQL,
         "runtime_forecast": RUNTIME_FORECAST_SQL,
+        "related_articles": RELATED_ARTICLES_SQL,
     }

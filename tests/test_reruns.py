@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkrank.operators.graph import Graph, edge_weights
-from linkrank.operators.pagerank import pagerank, weighted_pairs
+from linkrank.operators.pagerank import dense_range, pagerank, sent_ranks, weighted_pairs
 from linkrank.plans import graph_files, maintenance
+from linkrank.sources.tables import publish_partition
 from linkrank.streaming import citations as streaming
 
 
@@ -45,6 +46,22 @@ def test_mode_without_rows_replaces_its_old_ones(spark, scratch):
     assert [r.mode for r in ranks.select("mode").distinct().collect()] == ["standard"]
 
 
+def test_reader_sees_a_mode_whole_or_as_before(spark, scratch):
+    table = f"{scratch}/ranks"
+    write_corpus(spark, scratch, range(3), [(0, 1), (1, 2), (2, 0)])
+    maintenance.write_rank_table(spark, scratch, table, modes=["sparse", "standard"])
+    before = sorted(map(tuple, maintenance.read_rank_table(spark, table).collect()))
+    assert len(before) == 6
+
+    # The first task finishes its file, the second one fails.
+    half = spark.range(2, numPartitions=2).selectExpr("id", "if(id = 1, cast(raise_error('stopped by the test') AS double), 1.0D) AS rank")
+    with pytest.raises(Exception, match="stopped by the test"):
+        publish_partition(half, table, "mode=standard")
+    assert sorted(map(tuple, maintenance.read_rank_table(spark, table).collect())) == before
+    publish_partition(half.where("id = 0"), table, "mode=standard")
+    assert maintenance.read_rank_table(spark, table).where("mode = 'standard'").count() == 1
+
+
 def test_saved_ranking_belongs_to_its_tables_and_steps(spark, scratch):
     state = f"{scratch}/state"
     write_corpus(spark, scratch, range(3), [(0, 1), (1, 2), (2, 0), (0, 2)])
@@ -87,3 +104,28 @@ def test_hot_source_is_weighted_in_many_tasks(spark, monkeypatch):
         assert weighted.count() == 60_000
         assert weighted.where("src = 7").agg(F.sum("weight")).first()[0] == pytest.approx(1)
         assert max(r["count"] for r in weighted.where("src = 7").groupBy(F.spark_partition_id()).count().collect()) < 15_000
+
+
+def test_hot_source_is_spread_over_tasks(spark):
+    # Half of all edge rows leave article 7. Small partitions stay apart, so
+    # that the rows of each can be counted.
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    rows, parts = 480_000, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    edges = spark.range(rows, numPartitions=8).selectExpr("if(id % 2 = 0, 7, id) AS src", "id % 1000 AS dst", "0.5D AS weight")
+    ranks = spark.range(rows).selectExpr("id", "1.0D AS rank")
+    sent = sent_ranks(edges, ranks)
+    spark.conf.set(coalesce, False)
+    try:
+        per_task = [r["count"] for r in sent.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset(coalesce)
+    assert sum(per_task) == rows
+    assert max(per_task) <= 1.2 * rows / 2 / parts
+
+
+def test_id_ranges_of_several_graphs(spark, monkeypatch):
+    monkeypatch.setattr("linkrank.operators.pagerank.RANGE_IDS", 4)
+    sizes = spark.createDataFrame([("a", 10), ("b", 4), ("c", 1), ("d", 0)], "file string, n long")
+    graph = Graph(sizes, spark.createDataFrame([], "file string, src long, dst long"), ("file",))
+    found = sorted(map(tuple, dense_range(graph, sizes, None).collect()))
+    assert found == [(file, i) for file, n in (("a", 10), ("b", 4), ("c", 1)) for i in range(n)]
