@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.operators import approx, compare, graph as g, quality
+from linkrank.operators import approx, compare, graph as g, hits, quality, topics as t
 from linkrank.operators.components import connected_components
 from linkrank.operators.ordering import sort_ranks, top_k, top_k_labeled
 from linkrank.operators.pagerank import MODES, pagerank, pagerank_until_converged, propagate
@@ -284,3 +284,15 @@ def related_articles(spark: SparkSession, data_dir: str, k: int = 10) -> DataFra
     """For every cited work the k works cited by most nearly the same articles,
     as reading suggestions beside the ranking."""
     return related_works(read_table(spark, data_dir, "citations").select("src", "dst"), k)
+
+
+def hubs_and_authorities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every article's score as a hub (a survey that cites important works) and
+    as an authority (groundwork that good hubs cite)."""
+    return hits.hubs_and_authorities(load_corpus(spark, data_dir))
+
+
+def topic_reading_lists(spark: SparkSession, data_dir: str, topics=("ウイルス", "résumé", "αλφα"), k: int = 10) -> DataFrame:
+    """For each topic the k most influential works as seen from the articles
+    whose titles name it."""
+    return t.topic_reading_lists(load_corpus(spark, data_dir), topics, k)
