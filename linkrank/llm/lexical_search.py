@@ -1,9 +1,9 @@
 """Ranked lexical search over whole texts by hashed max-sketches.
 
 The index holds for every document its terms with their counts, and a sketch:
-each term is hashed to one coordinate, which keeps the greatest count of the
-terms that meet there. Looking up a query's terms in the sketch can therefore
-only overrate a document. A search takes a batch of queries, bounds all
+each term is hashed to two coordinates, which keep the greatest count of the
+terms that meet there. Looking up a query's terms in the sketch, each at its
+smaller coordinate, can therefore only overrate a document. A search takes a batch of queries, bounds all
 documents by their sketches, and scores exactly in descending order of the
 bounds, until no bound reaches the worst of the best scores so far. The result
 is that of scoring every document.
@@ -28,7 +28,7 @@ from linkrank.sources.tables import read_table
 
 BATCH_CHARS = 2_000_000
 SLICE_CELLS = 4_000_000
-ROOM = 4  # sketch coordinates per distinct term, at least
+ROOM = 8  # sketch coordinates per distinct term, at least
 SATURATED = 255
 
 INDEX = "doc_id long, length long, terms binary, counts binary, sketch binary"
@@ -55,13 +55,20 @@ def term_counts(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.nda
             yield first + row, terms, counts
 
 
+def coordinates(terms: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The two places of each term in a sketch of `size` (a power of two)."""
+    last = np.uint64(size - 1)
+    return (terms & last).astype(np.int64), (terms >> np.uint64(32) & last).astype(np.int64)
+
+
 def sketch(terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The greatest count per coordinate. The size is a power of two that grows
     with the number of terms, so long texts are bounded as well as short ones.
     Counts from `SATURATED` on are all stored as that."""
     size = 1 << max(4, (ROOM * len(terms) - 1).bit_length())
     out = np.zeros(size, dtype=np.uint8)
-    np.maximum.at(out, (terms & np.uint64(size - 1)).astype(np.int64), np.minimum(counts, SATURATED).astype(np.uint8))
+    for places in coordinates(terms, size):
+        np.maximum.at(out, places, np.minimum(counts, SATURATED).astype(np.uint8))
     return out
 
 
@@ -158,7 +165,7 @@ def _search(batch: Batch, weights: np.ndarray, documents: int, total_length: int
 
     def bounds(sketches: np.ndarray, dampening: np.ndarray) -> np.ndarray:
         """Upper bounds of all scores, a row per document, from equally long sketches."""
-        found = sketches[:, (batch.terms & np.uint64(sketches.shape[1] - 1)).astype(np.int64)]
+        found = np.minimum(*(sketches[:, places] for places in coordinates(batch.terms, sketches.shape[1])))
         doc, term = np.nonzero(found)
         count = found[doc, term].astype(np.int64)
         most = np.where(count == SATURATED, 1_000_000, impact(count, dampening[doc]))

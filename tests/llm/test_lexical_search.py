@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from linkrank.llm import lexical_search
-from linkrank.llm.lexical_search import build_index, documents_for_benchmark, search_index, sketch, term_counts
+from linkrank.llm.lexical_search import build_index, coordinates, documents_for_benchmark, search_index, sketch, term_counts
 
 TERM = re.compile("[^\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+")
 LOWER = {c: c + 32 for c in range(65, 91)}
@@ -61,8 +61,8 @@ def test_sketches_bound_counts():
         terms = np.unique(rnd.integers(0, 1 << 63, size, dtype=np.uint64))
         counts = rnd.integers(1, 400, len(terms))
         folded = sketch(terms, counts)
-        assert len(folded) >= 4 * len(terms)
-        assert all(folded[int(t) % len(folded)] >= min(c, 255) for t, c in zip(terms, counts))
+        assert len(folded) >= 8 * len(terms)
+        assert all((folded[places] >= np.minimum(counts, 255)).all() for places in coordinates(terms, len(folded)))
 
 
 def test_equals_brute_force(spark, monkeypatch):
