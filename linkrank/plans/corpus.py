@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from linkrank.operators import approx, compare, graph as g, hits, quality, topics as t
 from linkrank.operators.components import connected_components
+from linkrank.operators.cycles import citation_circles
 from linkrank.operators.ordering import sort_ranks, top_k, top_k_labeled
 from linkrank.operators.pagerank import MODES, pagerank, pagerank_until_converged, propagate
 from linkrank.operators.related import related_works
@@ -265,6 +266,13 @@ def citation_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_group_values(placed, sizes, ["component"], "vertices").select("id", "component", "vertices")
 
 
+def citation_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Works that cite each other in circles, which a literature growing over
+    time should hardly have: they show wrong references and where rank keeps
+    circulating."""
+    return citation_circles(read_table(spark, data_dir, "citations").select("src", "dst"))
+
+
 def rank_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per article the share of its converged rank that ten steps still lack;
     the largest one of the graph is logged."""
