@@ -26,6 +26,9 @@ PAGES = {
     f"<body><header>Site</header><main><p>{PROSE}<p>Second <b>bold</b> one.</main><aside>More</aside><div id='comments'><p>Nice text, thanks for it!</p></div>": f"{PROSE}\nSecond bold one.",
     f"<div class=cookie-notice>We use cookies.</div><div class='post-content'><p>{PROSE}</p><script>var a = '<p>no</p>';</script><style>p{{}}</style><p>End.</p></div><form>Name <input></form>": f"{PROSE}\nEnd.",
     f"<body><div><ul>{LINKS}</ul></div><div><p>{PROSE}</p><p>{PROSE}</p><p>{PROSE}</p></div></body>": f"{PROSE}\n{PROSE}\n{PROSE}",
+    f"<article><div><div><p>{PROSE} <span class='advert'>Buy <span>it</span> now</span> So it was<script>x</script> told.</p></div></div></article>": f"{PROSE} So it was told.",
+    f"<article><p>{PROSE}</p><p>Then <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds.</p></article>": f"{PROSE}\nThen x=2 holds.",
+    f"<article><p>{PROSE}</p><p>{PROSE}</p></article><section><h3>What others say</h3><div>Ann: Great, thanks!</div><div>Bob: I saw it too.</div></section>": f"{PROSE}\n{PROSE}",
     "": "",
     None: "",
     "<nav>only a menu</nav>": "",
@@ -56,3 +59,13 @@ def test_pages_table(spark, data_root):
 def test_nothing_to_learn_from(spark, pages):
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
     assert [r.text for r in main_text(table, train_page_model(table)).collect()] == [""] * len(pages)
+
+
+def test_learns_the_names_that_a_site_gives_its_parts(spark):
+    def page(sign, other):
+        return f"<div {sign}><div class='kolumne'><p>{PROSE}</p></div></div><div {other}><div class='randspalte'><p>{PROSE}</p></div></div>"
+
+    told = spark.createDataFrame([(i, page("class='content'", "class='sidebar'")) for i in range(60)], "page_id long, html string")
+    model = train_page_model(told)
+    silent = spark.createDataFrame([(1, None, page("", ""))], "page_id long, url string, html string")
+    assert main_text(silent, model).first().text == PROSE
