@@ -1,11 +1,10 @@
 """Continuous application of the article change feed.
 
-State is two versioned tables under one folder: `winners`, the deciding
-change per article id seen so far, and `articles`, the current article table.
-Each micro-batch merges its changes into the winners (a change never beats a
-later one, whatever its arrival order, and repeats change nothing), then
-rewrites only the ids whose winner changed. Batch `b` reads version `b-1`
-and writes version `b`, so a replayed batch recomputes the same version.
+Two tables under one folder make up the current articles: `base`, the table
+that the feed started from, and `changes`, the deciding change per article id.
+A batch adds only its own deciding changes, and readers apply them to the base.
+A change never beats a later one, whatever its arrival order, and repeats change
+nothing, so a replayed batch does no harm.
 """
 
 from __future__ import annotations
@@ -14,59 +13,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators.articles import dedupe_articles, merge_winning_changes, winning_changes
-from linkrank.sources.storage import is_committed, list_children, work_path
+from linkrank.sources.storage import is_committed, work_path
 from linkrank.sources.tables import read_table, stream_table
 from linkrank.streaming.citations import run_until_caught_up
+from linkrank.streaming.increments import complete_folders, read_increments, write_increments
 
-WINNER_SCHEMA = "article_id bigint, changed_at timestamp, is_delete boolean, title string"
 
+def latest_changes(winners: DataFrame) -> DataFrame:
+    """Unite the deciding changes of several batches."""
+    order = F.struct("changed_at", "is_delete", "title")
+    return winners.groupBy("article_id").agg(F.max(order).alias("w")).select("article_id", "w.changed_at", "w.is_delete", "w.title")
 
-def _versions(spark, path: str) -> list[int]:
-    return sorted(
-        int(n.split("=", 1)[1])
-        for n in list_children(spark, path)
-        if n.startswith("v=") and is_committed(spark, f"{path}/{n}")
-    )
 
-
-def _version_path(root: str, table: str, version: int) -> str:
-    return f"{root}/{table}/v={version:09d}"
+def current_articles(spark: SparkSession, root: str) -> DataFrame:
+    """(`article_id`, `title`) after all changes applied so far under `root`."""
+    base = spark.read.parquet(f"{root}/base")
+    if not complete_folders(spark, f"{root}/changes"):
+        return base
+    return merge_winning_changes(base, read_increments(spark, f"{root}/changes", latest_changes))
 
 
 def apply_changes_stream(spark: SparkSession, articles: DataFrame, updates: DataFrame, root: str) -> DataFrame:
-    """Apply a streaming change feed to `articles`; returns the current table."""
-
-    def latest_before(table: str, batch_id: int):
-        older = [v for v in _versions(spark, f"{root}/{table}") if v < batch_id]
-        return spark.read.parquet(_version_path(root, table, older[-1])) if older else None
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        current = latest_before("articles", batch_id)
-        if current is None:
-            current = dedupe_articles(articles).select("article_id", "title")
-        winners = latest_before("winners", batch_id)
-        batch_winners = winning_changes(batch)
-        if winners is None:
-            merged = batch_winners
-            changed = batch_winners
-        else:
-            order = F.struct("changed_at", "is_delete", "title")
-            both = winners.select("article_id", order.alias("w"), F.lit(False).alias("new")).unionByName(
-                batch_winners.select("article_id", order.alias("w"), F.lit(True).alias("new"))
-            )
-            best = both.groupBy("article_id").agg(F.max_by("new", "w").alias("new"), F.max("w").alias("w"))
-            merged = best.select("article_id", "w.changed_at", "w.is_delete", "w.title")
-            changed = best.where("new").select("article_id", "w.changed_at", "w.is_delete", "w.title")
-        merged.write.mode("overwrite").parquet(_version_path(root, "winners", batch_id))
-        merge_winning_changes(current, changed).write.mode("overwrite").parquet(
-            _version_path(root, "articles", batch_id)
-        )
-
-    run_until_caught_up(updates.writeStream.foreachBatch(apply), f"{root}/checkpoint")
-    versions = _versions(spark, f"{root}/articles")
-    if not versions:
-        return dedupe_articles(articles).select("article_id", "title")
-    return spark.read.parquet(_version_path(root, "articles", versions[-1]))
+    """Apply a streaming change feed to `articles`; returns the current table.
+    With a `root` that is in use already, the table there goes on."""
+    if not is_committed(spark, f"{root}/base"):
+        dedupe_articles(articles).select("article_id", "title").write.mode("overwrite").parquet(f"{root}/base")
+    writer = updates.writeStream.foreachBatch(write_increments(f"{root}/changes", winning_changes, latest_changes))
+    run_until_caught_up(writer, f"{root}/checkpoint")
+    return current_articles(spark, root)
 
 
 def streaming_article_updates(

@@ -16,6 +16,7 @@ from linkrank.operators.graph import graph_from_tables
 from linkrank.operators.pagerank import pagerank
 from linkrank.sources.storage import is_committed, list_children, work_path
 from linkrank.sources.tables import read_table, stream_table
+from linkrank.streaming.increments import read_increments, write_increments
 
 
 def run_until_caught_up(writer, checkpoint: str) -> None:
@@ -27,17 +28,6 @@ def run_until_caught_up(writer, checkpoint: str) -> None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
 
 
-def publish_each_batch(path: str):
-    """A batch writer that publishes each batch's complete result as a new
-    version `path/v=<batch id>`. A replayed batch rewrites only its own
-    version, and readers take the newest committed one."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/v={batch_id:09d}")
-
-    return write
-
-
 def read_latest(spark: SparkSession, path: str) -> DataFrame:
     """The newest committed version of a table published by batch."""
     versions = sorted(
@@ -48,23 +38,26 @@ def read_latest(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(f"{path}/{versions[-1]}")
 
 
-def citation_counts_stream(citations: DataFrame) -> DataFrame:
-    """Running rows and latest harvest time per cited id."""
+def count_citations(citations: DataFrame) -> DataFrame:
+    """Rows and latest harvest time per cited id."""
     return citations.groupBy("dst").agg(
         F.count("*").alias("citations"), F.max("harvested_at").alias("last_harvested")
     )
 
 
+def add_counts(counts: DataFrame) -> DataFrame:
+    """Unite the counts of several batches."""
+    return counts.groupBy("dst").agg(F.sum("citations").alias("citations"), F.max("last_harvested").alias("last_harvested"))
+
+
 def utc_day(ts) -> F.Column:
     """The UTC calendar date of a timestamp, independent of the session time
     zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
 
 
-def daily_citations_stream(citations: DataFrame) -> DataFrame:
-    """Rows per UTC harvest day and cited id. There is no watermark: a row
-    counts in its own day however late it arrives, so state is kept for every
-    day seen."""
+def count_daily_citations(citations: DataFrame) -> DataFrame:
+    """Rows per UTC harvest day and cited id."""
     return (
         citations.where(F.col("harvested_at").isNotNull())
         .groupBy(utc_day(F.col("harvested_at")).alias("day"), "dst")
@@ -72,6 +65,11 @@ def daily_citations_stream(citations: DataFrame) -> DataFrame:
     )
 
 
+def add_daily_counts(counts: DataFrame) -> DataFrame:
+    """Unite the daily counts of several batches."""
+    return counts.groupBy("day", "dst").agg(F.sum("rows").alias("rows"))
+
+
 def streaming_citation_counts(
     spark: SparkSession,
     data_dir: str,
@@ -80,13 +78,15 @@ def streaming_citation_counts(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Keep citation counts per cited id current over the citation stream;
-    returns the published table. Without `checkpoint` the stream's progress is
-    kept beside the table, so a restart with the same `output` goes on there."""
+    returns the current table. A batch writes the counts of its own rows, and
+    `read_increments(spark, output, add_counts)` adds them up. Without
+    `checkpoint` the stream's progress is kept beside the table, so a restart
+    with the same `output` goes on there."""
     output = output or work_path(spark, "citation-counts")
     stream = stream_table(spark, data_dir, "citations", max_files_per_trigger)
-    writer = citation_counts_stream(stream).writeStream.outputMode("complete").foreachBatch(publish_each_batch(output))
+    writer = stream.writeStream.foreachBatch(write_increments(output, count_citations, add_counts))
     run_until_caught_up(writer, checkpoint or f"{output.rstrip('/')}/_checkpoint")
-    return read_latest(spark, output)
+    return read_increments(spark, output, add_counts)
 
 
 def streaming_daily_citations(
@@ -96,12 +96,13 @@ def streaming_daily_citations(
     checkpoint: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Keep daily citation counts per cited id current, late rows included."""
+    """Keep daily citation counts per cited id current. A row counts in its own
+    day however late it arrives, as batches only add to what is there."""
     output = output or work_path(spark, "daily-citations")
     stream = stream_table(spark, data_dir, "citations", max_files_per_trigger)
-    writer = daily_citations_stream(stream).writeStream.outputMode("complete").foreachBatch(publish_each_batch(output))
+    writer = stream.writeStream.foreachBatch(write_increments(output, count_daily_citations, add_daily_counts))
     run_until_caught_up(writer, checkpoint or f"{output.rstrip('/')}/_checkpoint")
-    return read_latest(spark, output)
+    return read_increments(spark, output, add_daily_counts)
 
 
 def incremental_rank_refresh(
