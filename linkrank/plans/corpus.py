@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from linkrank.operators import approx, compare, graph as g, hits, quality, topics as t
 from linkrank.operators.components import connected_components
 from linkrank.operators.cycles import citation_circles
+from linkrank.operators.explain import explain_ranks
 from linkrank.operators.ordering import sort_ranks, top_k, top_k_labeled
 from linkrank.operators.pagerank import MODES, pagerank, pagerank_until_converged, propagate
 from linkrank.operators.related import related_works
@@ -273,6 +274,12 @@ def citation_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     return citation_circles(read_table(spark, data_dir, "citations").select("src", "dst"))
 
 
+def rank_explained(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For every cited work the k citing articles that pass it the most rank, to
+    show a reader why it stands where it does."""
+    return explain_ranks(load_corpus(spark, data_dir), k)
+
+
 def rank_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per article the share of its converged rank that ten steps still lack;
     the largest one of the graph is logged."""
