@@ -9,11 +9,14 @@ citation endpoint, edges = every citation row.
 from __future__ import annotations
 
 import logging
+from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators import approx, compare, graph as g, hits, quality, topics as t
+from linkrank.operators.articles import dedupe_articles
 from linkrank.operators.components import connected_components
 from linkrank.operators.cycles import citation_circles
 from linkrank.operators.explain import explain_ranks
@@ -21,6 +24,7 @@ from linkrank.operators.ordering import sort_ranks, top_k, top_k_labeled
 from linkrank.operators.pagerank import MODES, pagerank, pagerank_until_converged, propagate
 from linkrank.operators.related import related_works
 from linkrank.operators.skew import join_group_values
+from linkrank.operators.subsets import inner_citations, last_ids
 from linkrank.sources.graph_text import write_graph_text
 from linkrank.sources.storage import work_path
 from linkrank.sources.tables import load_corpus, read_table
@@ -183,6 +187,27 @@ def write_corpus_text(spark: SparkSession, data_dir: str, output: str | None = N
     return write_graph_text(articles, citations, output or work_path(spark, "graph-text"))
 
 
+def weak_scaling_datasets(spark: SparkSession, data_dir: str, output: str | None = None, sizes: int = 5) -> DataFrame:
+    """Cut the corpus into graph files for a weak-scaling experiment: the file
+    for w workers has about w / `sizes` of all citations between known articles.
+
+    A file holds every article up to some id, with its greatest title, and the
+    citations among them, so each contains the smaller ones and stands alone.
+    They are written as `output/weak_<w>.txt`, each a folder of part files that
+    `rank_experiment` takes as one graph. Returns (`dataset`, `value`) per line;
+    the counts of each file are logged."""
+    output = output or work_path(spark, "weak-scaling")
+    articles = dedupe_articles(read_table(spark, data_dir, "articles").select("article_id", "title")).checkpoint()
+    inner = inner_citations(articles, read_table(spark, data_dir, "citations")).checkpoint()
+    files = []
+    for w, last in enumerate(last_ids(articles, inner, [Fraction(w, sizes) for w in range(1, sizes + 1)]), start=1):
+        held = articles.where(F.col("article_id") <= F.lit(last)), inner.where(F.col("last") <= F.lit(last))
+        lines = write_graph_text(*held, f"{output}/weak_{w}.txt")
+        log.info("weak_%d.txt: %d vertices, %d edges", w, held[0].count(), held[1].count())
+        files.append(lines.select(F.lit(f"weak_{w}.txt").alias("dataset"), "value"))
+    return reduce(DataFrame.unionByName, files)
+
+
 def degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vertices per in-degree and per out-degree."""
     return quality.degree_distribution(load_corpus(spark, data_dir))
