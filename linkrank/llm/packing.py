@@ -13,10 +13,11 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.llm.mixing import WORD
+from linkrank.llm.ngram_join import near_duplicate_components
 from linkrank.sources.tables import read_table
 
 BATCH_DOCS = 20_000
@@ -102,33 +103,40 @@ def _pack(capacity: int, max_per_source: int):
     return run
 
 
-def pack_documents(docs: DataFrame, capacity: int = 2048, max_per_source: int = 8, cluster: Column | None = None) -> DataFrame:
+def pack_documents(docs: DataFrame, capacity: int = 2048, max_per_source: int = 8, clusters: DataFrame | None = None) -> DataFrame:
     """(`doc_id`, `sequence`, `position`, `start`, `words`): which words of each
     document go to which place of which training sequence of `capacity` words.
 
     `docs` needs `doc_id`, `text` and `source`. A sequence holds at most one
-    document of a duplicate `cluster` (by default, documents of equal text) and
-    `max_per_source` of a source; a null source is a source. Longer texts are
+    document of a duplicate cluster and `max_per_source` of a source; a null source
+    is a source. `clusters` (`doc_id`, `cluster`) names the clusters; documents that
+    it leaves out, or all without it, are clustered by equal text. Longer texts are
     cut into pieces of full length and a rest, so every word has one place. A
     text without words has one row with null `sequence` and `position`.
     Repeated rows are packed like copies.
 
     Batches of documents drawn by hash are packed independently, so a large
     source or group of copies is spread over all of them."""
-    cluster = F.xxhash64(F.coalesce("text", F.lit(""))) if cluster is None else cluster
     batches = max(1, math.ceil(docs.count() / BATCH_DOCS))
     rows = docs.select(
         F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(batches)).cast("int").alias("batch"),
         F.col("doc_id").cast("bigint").alias("doc_id"),
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"),
         F.xxhash64("source").alias("source"),
-        cluster.alias("cluster"),
+        F.xxhash64(F.coalesce("text", F.lit(""))).alias("cluster"),
     )
+    if clusters is not None:
+        named = clusters.groupBy(F.col("doc_id").cast("bigint").alias("doc_id")).agg(F.min("cluster").cast("bigint").alias("named"))
+        rows = rows.join(named, "doc_id", "left").withColumn("cluster", F.coalesce("named", "cluster")).drop("named")
     return rows.groupBy("batch").applyInPandas(
         _pack(capacity, max_per_source), "doc_id long, sequence long, position int, start long, words long"
     )
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack all `documents` into sequences of 2,048 words."""
-    return pack_documents(read_table(spark, data_dir, "documents"))
+    """Pack all `documents` into sequences of 2,048 words. Near copies (five-word
+    shingles, similarity of 0.8 or more) never share a sequence. Documents without a
+    `doc_id` are only kept apart from equal ones that have none either."""
+    docs = read_table(spark, data_dir, "documents")
+    near = near_duplicate_components(docs, words=5, percent=80)
+    return pack_documents(docs, clusters=near.select("doc_id", F.col("component_id").alias("cluster")))

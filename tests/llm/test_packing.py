@@ -1,6 +1,7 @@
 import random
+from collections import Counter
 
-from linkrank.llm.packing import OpenSequences, pack_documents
+from linkrank.llm.packing import OpenSequences, pack_documents, packed_documents
 
 
 def plain_best_fit(items, capacity, max_per_source):
@@ -56,3 +57,15 @@ def test_conflicts_and_whole_texts(spark):
 
 def test_empty_table(spark):
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string, source string")).collect() == []
+
+
+def test_near_copies_never_share_a_sequence(spark, scratch):
+    base = " ".join(f"word{i}" for i in range(60))
+    rows = [(i, f"{base} end{i}", "a") for i in range(8)] + [(100 + i, " ".join(f"w{i}x{j}" for j in range(61)), "b") for i in range(8)]
+    rows += [(None, f"{base} end0", "a"), (None, f"{base} end0", "a"), (200, None, None), (201, "", None)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{scratch}/documents.parquet")
+    pieces = packed_documents(spark, scratch).collect()
+    assert Counter(p.doc_id for p in pieces) == Counter(r[0] for r in rows)
+    near = [p.sequence for p in pieces if p.doc_id is not None and p.doc_id < 8]
+    assert len(set(near)) == len(near) == 8
+    assert len({p.sequence for p in pieces if p.sequence is not None}) == 8
