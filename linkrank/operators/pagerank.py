@@ -408,58 +408,63 @@ def _converge(
     graph: Graph,
     teleport: float,
     damping: float,
-    start: float,
-    spread_dangling: bool,
     tolerance: float,
     max_iterations: int,
     hot_threshold: int | None,
 ) -> tuple[DataFrame, int]:
-    """Iterate the standard recurrence from `start` on V until no rank moves by
-    more than `tolerance` relative to its previous value.
+    """Iterate the standard recurrence from `teleport` on V until no rank moves
+    by more than `tolerance` relative to its previous value.
+
+    Plain steps shrink the missing rank by little more than the damping factor
+    each. Two things make far fewer steps do, and don't move the fixed point:
+
+    - What a vertex passes to itself by citing itself is solved for in each step,
+      instead of being built up over many.
+    - Between steps all ranks are multiplied by one factor, so that the rank that
+      enters the graph (the teleport terms) equals the rank that leaves it. The
+      loop then converges as if no rank were lost: at the damping factor per step
+      at worst, and usually much faster.
 
     Every vertex has a zero-weight self link, which keeps it in the rank table
     and reports its previous rank into the same aggregation, so the change is
-    measured without a join. With `spread_dangling`, the rank of vertices that
-    cite nothing (total previous rank minus what was sent along edges) is
-    shared equally by all |V| vertices. Each step is checkpointed, so the
-    lineage stays one step deep however many steps it takes."""
+    measured without a join. Each step is checkpointed, so the lineage stays one
+    step deep however many steps it takes."""
     if graph.keys:
         raise ValueError("converged ranking works on one graph at a time")
     spark = graph.spark
     shared_dir(spark)
-    members = vertex_ids(graph)
-    trans = prepare_transitions(
-        graph.edges.select("src", "dst"), (), None, hot_threshold, members.select("id", F.lit(0.0).alias("weight"))
-    )
-    m = members.count() if spread_dangling else None
-    ranks = members.select("id", F.lit(start).alias("rank")).checkpoint(eager=True)
+    edges = graph.edges.select("src", "dst")
+    cites = vertex_ids(graph).select("id", F.lit(0).alias("cites")).unionByName(edges.select(F.col("src").alias("id"), F.lit(1).alias("cites")))
+    ranks = cites.groupBy("id").agg(F.lit(teleport).alias("rank"), F.max("cites").alias("cites")).checkpoint(eager=True)
+    trans = prepare_transitions(edges, (), None, hot_threshold, ranks.select("id", F.lit(0.0).alias("weight")))
+    itself = F.col("src") == F.col("dst")
+    solved = (F.lit(teleport) + F.lit(damping) * F.col("s")) / (1 - F.lit(damping) * F.col("own"))
     try:
         for step in range(1, max_iterations + 1):
-            sums = (
-                propagate_step(trans, ranks, previous=True)
-                .groupBy("id")
-                .agg(F.sum("c").alias("s"), F.max("prev").alias("prev"))
-                .select("id", (F.lit(teleport) + F.lit(damping) * F.col("s")).alias("base"), "s", "prev")
+            new = (
+                linked_ranks(trans, ranks, ["rank", "cites"])
+                .groupBy(F.col("dst").alias("id"))
+                .agg(
+                    F.sum(F.when(itself, 0.0).otherwise(F.col("rank") * F.col("weight"))).alias("s"),
+                    F.max(F.when(itself, F.col("weight"))).alias("own"),
+                    F.max(F.when(itself, F.col("rank"))).alias("prev"),
+                    F.max(F.when(itself, F.col("cites"))).alias("cites"),
+                )
+                .select("id", solved.alias("rank"), "prev", "cites")
             )
             # The statistics a step needs are observed while it is checkpointed,
             # so deciding whether to stop costs no extra pass.
             observed = Observation(f"step-{uuid.uuid4().hex}")
-            if spread_dangling:
-                metrics = [F.sum("prev").alias("p"), F.sum("s").alias("s")]
-            else:
-                metrics = [F.max(F.abs(F.col("base") - F.col("prev")) / F.abs(F.col("prev"))).alias("change")]
-            sums = sums.observe(observed, *metrics).checkpoint(eager=True)
+            new = new.observe(
+                observed,
+                F.max(F.abs(F.col("rank") - F.col("prev")) / F.col("prev")).alias("change"),
+                F.sum(F.lit(teleport)).alias("enters"),
+                F.sum(F.col("rank") * (1 - F.lit(damping) * F.col("cites"))).alias("leaves"),
+            ).checkpoint(eager=True)
             stats = observed.get
-            if spread_dangling:
-                share = damping * ((stats["p"] or 0.0) - (stats["s"] or 0.0)) / m
-                new = sums.select("id", (F.col("base") + F.lit(share)).alias("rank"), "prev")
-                change = new.agg(F.max(F.abs(F.col("rank") - F.col("prev")) / F.abs(F.col("prev")))).first()[0]
-            else:
-                new = sums.select("id", F.col("base").alias("rank"))
-                change = stats["change"]
-            ranks = new.select("id", "rank")
-            if change is None or change <= tolerance:
-                return ranks.checkpoint(eager=True), step
+            if stats["change"] is None or stats["change"] <= tolerance:
+                return new.select("id", "rank"), step
+            ranks = new.select("id", (F.col("rank") * F.lit(stats["enters"] / stats["leaves"])).alias("rank"), "cites")
         raise RuntimeError(f"ranks did not converge within {max_iterations} steps")
     finally:
         trans.release()
@@ -478,8 +483,7 @@ def pagerank_until_converged(
     n = graph.vertex_count()
     if n <= 0:
         raise ValueError("the graph has no vertex records")
-    t = (1.0 - damping) / n
-    ranks, steps = _converge(graph, t, damping, t, False, tolerance, max_iterations, hot_threshold)
+    ranks, steps = _converge(graph, (1.0 - damping) / n, damping, tolerance, max_iterations, hot_threshold)
     return ranks.select("id", "rank", F.lit(steps).cast("int").alias("steps"))
 
 
@@ -491,10 +495,15 @@ def pagerank_textbook(
     hot_threshold: int | None = None,
 ) -> DataFrame:
     """Converged PageRank whose ranks sum to 1: the rank of vertices that cite
-    nothing is spread evenly over all |V| vertices every step, and the
-    teleport term is (1-d)/|V|."""
+    nothing is spread evenly over all |V| vertices, and the teleport term is
+    (1-d)/|V|.
+
+    Both terms give every vertex the same amount. So these ranks are in
+    proportion to those of the recurrence in which that rank is lost, and
+    dividing the latter by their sum gives the former."""
     m = vertex_ids(graph).count()
     if m == 0:
         raise ValueError("the graph has no vertices")
-    ranks, _ = _converge(graph, (1.0 - damping) / m, damping, 1.0 / m, True, tolerance, max_iterations, hot_threshold)
-    return ranks
+    ranks, _ = _converge(graph, (1.0 - damping) / m, damping, tolerance, max_iterations, hot_threshold)
+    total = ranks.agg(F.sum("rank")).first()[0]
+    return ranks.select("id", (F.col("rank") / F.lit(total)).alias("rank"))

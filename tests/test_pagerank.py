@@ -178,3 +178,13 @@ def test_standard_equals_dense_when_ids_are_exactly_the_range(spark):
     standard, dense = as_dict(pagerank(graph, "standard")), as_dict(pagerank(graph, "dense"))
     assert set(standard) == set(dense) == set(range(n))
     assert all(dense[v] == pytest.approx(standard[v], rel=1e-12) for v in standard)
+
+
+def test_converged_ranks_take_few_steps_where_rank_stays_for_long(spark):
+    # One article cites only itself, and four cite each other.
+    edges = [(0, 0)] + [(a, b) for a in (1, 2, 3, 4) for b in (1, 2, 3, 4) if a != b] + [(4, 0), (5, 1), (6, 5)]
+    graph = make_graph(spark, 7, edges)
+    rows = pagerank_until_converged(graph).collect()
+    want = brute_force(7, range(7), edges, "standard", steps=400)
+    assert {r["id"]: r["rank"] for r in rows} == pytest.approx(want, rel=1e-10)
+    assert rows[0]["steps"] < 40  # plain steps: 165
