@@ -48,12 +48,14 @@ from pyspark.sql import functions as F
 
 from linkrank.operators.graph import Graph, vertex_ids
 from linkrank.operators.skew import join_group_values
-from linkrank.sources.storage import shared_dir
+from linkrank.sources.storage import free_unused_files, shared_dir
 
 MODES = ("standard", "dense", "normalized", "sparse", "self_retaining")
 DEFAULT_DAMPING = 0.85
 DEFAULT_ITERATIONS = 10
 RANGE_IDS = 100_000
+# Steps of a converging ranking after which the files of earlier ones are freed.
+FREE_EVERY = 4
 
 
 def _check_mode(mode: str) -> None:
@@ -465,6 +467,8 @@ def _converge(
             if stats["change"] is None or stats["change"] <= tolerance:
                 return new.select("id", "rank"), step
             ranks = new.select("id", (F.col("rank") * F.lit(stats["enters"] / stats["leaves"])).alias("rank"), "cites")
+            if step % FREE_EVERY == 0:
+                free_unused_files(spark)
         raise RuntimeError(f"ranks did not converge within {max_iterations} steps")
     finally:
         trans.release()

@@ -3,6 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from linkrank.operators import pagerank as pagerank_module
 from linkrank.operators.graph import Graph
 from linkrank.operators.ordering import sort_ranks, top_k, top_k_per_key, with_labels
 from linkrank.operators.pagerank import MODES, pagerank, pagerank_textbook, pagerank_until_converged
@@ -188,3 +189,11 @@ def test_converged_ranks_take_few_steps_where_rank_stays_for_long(spark):
     want = brute_force(7, range(7), edges, "standard", steps=400)
     assert {r["id"]: r["rank"] for r in rows} == pytest.approx(want, rel=1e-10)
     assert rows[0]["steps"] < 40  # plain steps: 165
+
+
+def test_converging_ranks_free_the_files_of_earlier_steps(spark, monkeypatch):
+    freed = []
+    monkeypatch.setattr(pagerank_module, "free_unused_files", lambda _: freed.append(1))
+    n, edges = GRAPHS["mixed"]
+    pagerank_textbook(make_graph(spark, n, edges))
+    assert len(freed) >= 2
