@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from linkrank.plans import graph_files, maintenance
+from linkrank.plans import corpus, graph_files, maintenance
 from linkrank.sources.runs_text import read_run_files, read_runs
 
 
@@ -53,3 +53,16 @@ def test_rank_table_rerun_keeps_one_copy_per_mode(spark, small_dir, scratch):
     distinct = again.select("mode", "id").distinct().count()
     assert distinct == again.count()
     assert set(counts) == {"standard", "sparse"}
+
+
+def test_rank_stability_takes_few_steps_where_rank_stays_for_long(spark, scratch, monkeypatch):
+    edges = [(0, 0), (1, 2), (2, 1), (1, 3), (3, 1), (2, 3), (3, 0)]
+    spark.createDataFrame([(i, f"title {i}") for i in range(4)], "article_id long, title string").write.parquet(f"{scratch}/articles.parquet")
+    spark.createDataFrame(edges, "src long, dst long").write.parquet(f"{scratch}/citations.parquet")
+    converged = []
+    until = corpus.pagerank_until_converged
+    monkeypatch.setattr(corpus, "pagerank_until_converged", lambda graph: converged.append(until(graph)) or converged[0])
+    gaps = {r["id"]: r["gap"] for r in corpus.rank_stability(spark, scratch).collect()}
+    assert converged[0].first()["steps"] < 60
+    # The article that cites only itself still lacks the most after ten steps.
+    assert len(gaps) == 4 and max(gaps, key=gaps.get) == 0 and all(0 < gap < 1 for gap in gaps.values())
