@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from linkrank.llm.mixing import mix_sources
 from linkrank.llm.ngram_join import near_duplicate_components
 from linkrank.llm.packing import pack_documents
-from linkrank.llm.quality import score_quality, train_quality
+from linkrank.llm.quality import learn_quality, score_quality
 from linkrank.llm.toxicity import score_toxicity, train_toxicity
 from linkrank.llm.training import labelled_sample
 from linkrank.sources.storage import work_path
@@ -74,7 +74,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    model = train_quality(labelled_sample(docs, read_table(spark, data_dir, "labels"), "quality", MAX_LABELLED))
+    model = learn_quality(docs, read_table(spark, data_dir, "labels"))
     rows, key = _with_keys(docs)
     return _without(rows, key, score_quality(_as_ids(rows, key, "text"), model).where("predicted = 0"))
 

@@ -5,22 +5,27 @@ repeats itself, how much of it is symbols, digits or capitals, and how long
 its words are. From pairs of a preferred and a rejected document a logistic
 loss on the difference of their measures learns a weight for each; the
 weighted sum is the document's strength. A quantile of the strengths, at the
-share of rejected documents, is the threshold between good and poor.
+share of rejected documents, is the threshold between good and poor. Every
+labelled document takes part in both; the tasks hold the pairs, and only sums
+over them leave the tasks.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.llm.shingles import hashed_chunks, use_small_batches
-from linkrank.llm.training import fit_logistic, fold, labelled_sample
+from linkrank.llm.training import fold
+from linkrank.operators.ordering import ordered_positions
+from linkrank.sources.storage import shared_dir
 from linkrank.sources.tables import read_table
 
 CLASSES = {
@@ -86,25 +91,94 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(above, -30, 30)))
 
 
-def train_quality(sample: DataFrame, pairs: int = 60_000, cut: float = 0.7) -> QualityModel:
-    """Learn from a labelled sample (`text`, `label`): every document of label
-    1 is preferred to every one of label 0, and `pairs` random pairs of them
-    are compared. Without both labels all texts score alike, at `cut`."""
+def measured_texts(docs: DataFrame, key: str) -> DataFrame:
+    """(`key`, `measures`) for every row of `docs` with a `text`."""
+    use_small_batches(docs.sparkSession)
+    rows = docs.where("text IS NOT NULL").select(key, "text")
 
-    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            frame = pd.DataFrame(text_measures(pa.array(batch["text"], pa.string())), columns=MEASURES)
-            yield frame.assign(label=batch["label"].to_numpy())
-
-    schema = ", ".join(f"{m} double" for m in MEASURES) + ", label int"
-    rows = sample.select("text", "label").mapInPandas(measure, schema).toPandas().sort_values([*MEASURES, "label"])
-    x, good = rows[MEASURES].to_numpy(), rows["label"].to_numpy() == 1
-    if not good.any() or good.all():
+            measures = pa.array(list(text_measures(batch.column(1))), pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), measures], names=[key, "measures"])
+
+    return rows.mapInArrow(run, f"{key} {rows.schema[key].dataType.simpleString()}, measures array<double>")
+
+
+def _compared(good: DataFrame, poor: DataFrame, n_good: int, n_poor: int, rivals: int) -> DataFrame:
+    """(`difference`) of the measures of preferred and rejected documents: every
+    document of either side meets `rivals` random ones of the other."""
+
+    def meet(some: DataFrame, others: DataFrame, n: int) -> DataFrame:
+        draws = F.explode(F.sequence(F.lit(1), F.lit(rivals))).alias("draw")
+        drawn = some.select("place", "measures", draws).select("measures", (F.pmod(F.xxhash64("place", "draw"), F.lit(n)) + 1).alias("place"))
+        return drawn.join(others.select("place", F.col("measures").alias("other")), "place")
+
+    won = meet(good, poor, n_poor).select(F.zip_with("measures", "other", lambda a, b: a - b).alias("difference"))
+    return won.unionByName(meet(poor, good, n_good).select(F.zip_with("other", "measures", lambda a, b: a - b).alias("difference")))
+
+
+def _preference_weights(pairs: DataFrame, penalty: float = 3.0, steps: int = 50) -> np.ndarray:
+    """Weights under which the preferred document of each pair is the stronger
+    one: a logistic fit by Newton's method, whose sums are made in the tasks."""
+    w = np.zeros(len(MEASURES))
+    for _ in range(steps):
+
+        def sums(batches: Iterator[pa.RecordBatch], w: np.ndarray = w) -> Iterator[pa.RecordBatch]:
+            total = np.zeros((len(w) + 1, len(w)))
+            for batch in batches:
+                x = batch.column(0).flatten().to_numpy().reshape(-1, len(w))
+                p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+                total[0] += x.T @ (p - 1)
+                total[1:] += (x * (p * (1 - p))[:, None]).T @ x
+            yield pa.RecordBatch.from_arrays([pa.array([total.ravel()], pa.list_(pa.float64()))], names=["sums"])
+
+        parts = sorted(row[0] for row in pairs.mapInArrow(sums, "sums array<double>").collect())
+        total = np.sum(parts, axis=0).reshape(-1, len(w))
+        step = np.linalg.solve(total[1:] + penalty * np.eye(len(w)), total[0] + penalty * w)
+        w = w - step
+        if np.abs(step).max() < 1e-6:
+            break
+    return w
+
+
+def fit_quality(measured: DataFrame, pairs: int = 60_000, cut: float = 0.7) -> QualityModel:
+    """Learn from labelled `measures` (`measures`, `label`): documents of label 1
+    are preferred to those of label 0. Every document is compared with three
+    random ones of the other label, or with more to get `pairs` pairs. Without
+    both labels all texts score alike, at `cut`."""
+    shared_dir(measured.sparkSession)
+    measured = measured.select("measures", (F.col("label") == 1).alias("good")).where("good IS NOT NULL")
+    # Places depend on the measures alone, so reruns agree.
+    placed = ordered_positions(measured, [F.col("measures").asc()], ["good"], "place").persist(StorageLevel.MEMORY_AND_DISK)
+    sizes = {row["good"]: row["count"] for row in placed.groupBy("good").count().collect()}
+    n_good, n_poor = sizes.get(True, 0), sizes.get(False, 0)
+    if not n_good or not n_poor:
+        placed.unpersist()
         return QualityModel(np.zeros(len(MEASURES)), 0.0, cut)
-    rnd = np.random.default_rng(11)
-    difference = x[good][rnd.integers(0, good.sum(), pairs)] - x[~good][rnd.integers(0, (~good).sum(), pairs)]
-    weights = fit_logistic(difference, np.ones(pairs), penalty=3.0, intercept=False)[:-1]
-    return QualityModel(weights, float(np.quantile(x @ weights, 1 - good.mean(), method="midpoint")), cut)
+    rivals = max(3, math.ceil(pairs / (n_good + n_poor)))
+    compared = _compared(placed.where("good"), placed.where("NOT good"), n_good, n_poor, rivals).persist(StorageLevel.MEMORY_AND_DISK)
+    weights = _preference_weights(compared)
+    compared.unpersist()
+
+    # The two strengths on either side of the share of rejected documents.
+    strength = F.aggregate(F.zip_with("measures", F.lit(weights.tolist()), lambda x, w: x * w), F.lit(0.0), lambda a, b: a + b)
+    ordered = ordered_positions(placed.select(strength.alias("strength")), [F.col("strength").asc()])
+    at = (n_good + n_poor - 1) * n_poor / (n_good + n_poor)
+    beside = ordered.where(F.col("position").isin(math.floor(at) + 1, math.ceil(at) + 1)).agg(F.avg("strength")).first()[0]
+    placed.unpersist()
+    return QualityModel(weights, float(beside), cut)
+
+
+def train_quality(sample: DataFrame, pairs: int = 60_000, cut: float = 0.7) -> QualityModel:
+    """`fit_quality` for labelled texts (`text`, `label`)."""
+    return fit_quality(measured_texts(sample, "label"), pairs, cut)
+
+
+def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """Learn from all `docs` (`doc_id`, `text`) that have a `quality` in `labels`
+    (`doc_id`, `quality`). Only measures are joined with labels, not texts."""
+    marked = labels.where("quality IS NOT NULL").select("doc_id", F.col("quality").cast("int").alias("label"))
+    return fit_quality(measured_texts(docs, "doc_id").join(marked, "doc_id"))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -122,10 +196,9 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= model.cut).cast("int"))
 
 
-def quality_of_documents(spark: SparkSession, data_dir: str, max_labelled: int = 20_000) -> DataFrame:
+def quality_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all `documents`; learn from `labels.quality` of three folds of
-    four. Training uses `max_labelled` labelled documents at most."""
+    four, from every labelled document."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    labels = read_table(spark, data_dir, "labels").where(fold("doc_id", 4) != 2)
-    model = train_quality(labelled_sample(docs, labels, "quality", max_labelled))
+    model = learn_quality(docs, read_table(spark, data_dir, "labels").where(fold("doc_id", 4) != 2))
     return score_quality(docs, model).select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "score", "predicted")

@@ -58,3 +58,12 @@ def test_held_out_documents(spark, data_root):
     scored = quality.quality_of_documents(spark, data).where("held_out").join(spark.read.parquet(f"{data}/labels.parquet"), "doc_id")
     rows = scored.select("quality", "predicted").collect()
     assert sum(r.quality == r.predicted for r in rows) >= 0.95 * len(rows)
+
+
+def test_every_labelled_document_counts(spark):
+    # One document in a thousand is poor, so that a small sample could miss them all.
+    rows = [(i, "SALE!! " * 30 if i % 1000 == 7 else f"plain words number {i} in a row", int(i % 1000 != 7)) for i in range(30_000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = quality.learn_quality(table.select("doc_id", "text"), table.select("doc_id", "quality"))
+    scored = quality.score_quality(table, model)
+    assert {r.doc_id for r in scored.where("predicted = 0").collect()} == {i for i in range(30_000) if i % 1000 == 7}
