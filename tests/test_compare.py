@@ -1,5 +1,7 @@
 """Mode comparisons and the invariant gate on graphs built by the tests."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +13,9 @@ from linkrank.operators.compare import (
     rank_suite,
 )
 
+from linkrank.operators import together
+from linkrank.operators.pagerank import MODES, pagerank
+
 from graphs import EXPECTED, GRAPHS, make_graph
 
 
@@ -52,3 +57,16 @@ def test_suite_gives_three_per_mode_or_fewer(spark):
         per_mode.setdefault(r["mode"], []).append((r["position"], r["id"]))
     assert sorted(per_mode["standard"]) == [(1, 0), (2, 1), (3, 2)]
     assert "sparse" not in per_mode
+
+
+def test_modes_together_send_two_columns_and_equal_each_alone(spark, monkeypatch):
+    sent, join = [], together.linked_ranks
+    monkeypatch.setattr(together, "linked_ranks", lambda links, ranks, columns: sent.append(len(columns)) or join(links, ranks, columns))
+    rnd = random.Random(3)
+    edges = [(rnd.randrange(25), rnd.choice([rnd.randrange(30), 42, 10**12])) for _ in range(90)] + [(3, 3), (3, 4), (3, 4)]
+    graph = make_graph(spark, 30, edges)
+    found = rank_all_modes(graph).collect()
+    assert max(sent) <= 2
+    for mode in MODES:
+        alone = {r["id"]: r["rank"] for r in pagerank(graph, mode).collect()}
+        assert {r["id"]: r["rank"] for r in found if r["mode"] == mode} == pytest.approx(alone, rel=1e-12)
