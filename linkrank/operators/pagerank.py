@@ -33,6 +33,9 @@ size is bounded by the number of partitions. The rank table is checkpointed to
 the session's checkpoint folder every two steps by default, which cuts the
 lineage and lets the loop resume from shared storage after an executor is
 lost.
+
+A single graph with many links is ranked in blocks of arrays instead, where a
+step neither joins nor sorts ids (see `linkrank.operators.blocks`).
 """
 
 from __future__ import annotations
@@ -42,10 +45,12 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from linkrank.operators.blocks import BLOCK_LINKS, lay_out_links
 from linkrank.operators.graph import Graph, vertex_ids
 from linkrank.operators.skew import join_group_values
 from linkrank.sources.storage import free_unused_files, shared_dir
@@ -57,6 +62,9 @@ RANGE_IDS = 100_000
 # Links that a partition should hold. Links to the same target that share a
 # partition are summed before they are sent, so fewer partitions send less.
 PARTITION_LINKS = 8_000_000
+# Edge rows from which the links of a single graph are laid out in blocks (see
+# `lay_out_links`). That makes steps short, but takes longer to begin with.
+MANY_LINKS = 2_000_000
 # Steps of a converging ranking after which the files of earlier ones are freed.
 FREE_EVERY = 4
 
@@ -356,6 +364,9 @@ def pagerank(
             return attach_n(df).select(*k, "id", rank.alias("rank"), teleport.alias("_t"))
         return df.select(*k, "id", rank.alias("rank"))
 
+    if not k and graph.edges.count() >= MANY_LINKS:
+        return _rank_in_blocks(graph, mode, iterations, d, n, checkpoint_every, start, start_step, on_checkpoint, after_step, pairs, hot_threshold)
+
     edges = graph.edges.select(*k, "src", "dst")
     dst_filter = None
     if mode == "dense":
@@ -422,6 +433,112 @@ def pagerank(
             n_table.unpersist()
 
 
+def _rank_in_blocks(graph, mode, iterations, damping, n, checkpoint_every, start, start_step, on_checkpoint, after_step, pairs, hot_threshold) -> DataFrame:
+    """`pagerank` of one graph, whose links are laid out in blocks."""
+    edges = graph.edges.select("src", "dst")
+    inside = F.col("id").between(0, n - 1)
+    if mode == "dense":
+        check_dense(edges, F.lit(n))
+    held = []
+    if pairs is None:
+        counted = counted_pairs(edges).persist(StorageLevel.MEMORY_AND_DISK)
+        pairs = weighted_pairs(edges, counted=counted).persist(StorageLevel.MEMORY_AND_DISK)
+        held = [counted, pairs]
+    links = pairs.select("src", "dst", "weight")
+    citing = pairs.select(F.col("src").alias("id"), F.lit(1).alias("cites"))
+    if mode == "dense":
+        links = links.where(F.col("src").between(0, n - 1) & F.col("dst").between(0, n - 1))
+        ids = dense_range(graph, None, n).select("id", F.lit(0).alias("cites"))
+    else:
+        ids = graph.vertices.select("id", F.lit(0).alias("cites")).unionByName(citing).unionByName(pairs.select(F.col("dst").alias("id"), F.lit(0).alias("cites")))
+    if mode == "self_retaining":
+        own = dense_range(graph, None, n)
+        links = links.unionByName(own.select(F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(1.0).alias("weight")))
+        ids = ids.unionByName(own.select("id", F.lit(0).alias("cites")))
+    ids = ids.groupBy("id").agg(F.max("cites").alias("cites")).persist(StorageLevel.MEMORY_AND_DISK)
+
+    teleport = 1 - damping if mode == "normalized" else (1 - damping) / n
+    first = {
+        "normalized": F.lit(1.0),
+        "sparse": F.col("cites") / F.lit(float(n)),
+        "self_retaining": (inside.cast("int") + F.col("cites")) / F.lit(float(n)),
+    }.get(mode, F.lit(teleport))
+    ranks = ids.select("id", first.alias("rank"))
+    if start is not None:
+        ranks = ids.select("id").join(start.select("id", "rank"), "id", "left").na.fill(0.0, ["rank"])
+    # In the other modes an id has a rank only while it receives some.
+    every = mode in ("standard", "dense", "normalized")
+
+    def update(sums, ids, fixed, before):
+        new = teleport + damping * sums
+        return new if every else np.where(sums > 0, new, 0.0), []
+
+    def listed(state: DataFrame) -> DataFrame:
+        ranks = blocks.rows(state, ["rank"])
+        return ranks if every else ranks.where("rank > 0")
+
+    shared_dir(graph.spark)
+    blocks = lay_out_links(ids, links, block_links=hot_threshold or BLOCK_LINKS)
+    for df in held:
+        df.unpersist()
+    try:
+        state = blocks.vectors(ranks, ["rank"])
+        for step in range(start_step + 1, iterations + 1):
+            state = blocks.step(state, update)
+            saved = step == iterations or step % max(1, checkpoint_every) == 0
+            if saved:
+                state = state.checkpoint()
+            if saved and on_checkpoint is not None:
+                on_checkpoint(step, listed(state))
+            if after_step is not None:
+                after_step(step)
+        result = listed(state)
+        if mode == "normalized":
+            mean = result.agg(F.avg("rank")).first()[0] or 1.0
+            result = result.select("id", (F.col("rank") / F.lit(mean)).alias("rank"))
+        return result.checkpoint()
+    finally:
+        blocks.release()
+        ids.unpersist()
+
+
+def _converge_in_blocks(graph: Graph, teleport: float, damping: float, tolerance: float, max_iterations: int, hot_threshold: int | None) -> tuple[DataFrame, int]:
+    """`_converge` for a graph with many links."""
+    spark = graph.spark
+    counted = counted_pairs(graph.edges).persist(StorageLevel.MEMORY_AND_DISK)
+    pairs = weighted_pairs(graph.edges, counted=counted).persist(StorageLevel.MEMORY_AND_DISK)
+    none = F.lit(0.0)
+    # What a vertex passes to itself, and whether it passes on anything.
+    ends = (
+        vertex_ids(graph).select("id", none.alias("own"), none.alias("cites"))
+        .unionByName(pairs.select(F.col("src").alias("id"), F.when(F.col("src") == F.col("dst"), F.col("weight")).otherwise(none).alias("own"), F.lit(1.0).alias("cites")))
+    )
+    ids = ends.groupBy("id").agg(F.max("own").alias("own"), F.max("cites").alias("cites")).persist(StorageLevel.MEMORY_AND_DISK)
+    blocks = lay_out_links(ids, pairs.where("src != dst").select("src", "dst", "weight"), ids, hot_threshold or BLOCK_LINKS)
+    counted.unpersist()
+    pairs.unpersist()
+
+    def update(sums, _, fixed, before):
+        own, cites = fixed
+        new = (teleport + damping * sums[0]) / (1 - damping * own)
+        return new, [float(np.max(np.abs(new - before[0]) / before[0])), teleport * len(new), float(np.sum(new * (1 - damping * cites)))]
+
+    try:
+        state, scale = blocks.vectors(ids.select("id", F.lit(teleport).alias("rank")), ["rank"]), 1.0
+        for step in range(1, max_iterations + 1):
+            state = blocks.step(state, update, scale=scale, before=True).checkpoint()
+            stats = state.agg(*[total(F.get("stats", F.lit(i))).alias(name) for i, (name, total) in enumerate((("change", F.max), ("enters", F.sum), ("leaves", F.sum)))]).first()
+            if stats["change"] is None or stats["change"] <= tolerance:
+                return blocks.rows(state, ["rank"]).checkpoint(), step
+            scale = stats["enters"] / stats["leaves"]
+            if step % FREE_EVERY == 0:
+                free_unused_files(spark)
+        raise RuntimeError(f"ranks did not converge within {max_iterations} steps")
+    finally:
+        blocks.release()
+        ids.unpersist()
+
+
 def _converge(
     graph: Graph,
     teleport: float,
@@ -452,6 +569,8 @@ def _converge(
     spark = graph.spark
     shared_dir(spark)
     edges = graph.edges.select("src", "dst")
+    if edges.count() >= MANY_LINKS:
+        return _converge_in_blocks(graph, teleport, damping, tolerance, max_iterations, hot_threshold)
     cites = vertex_ids(graph).select("id", F.lit(0).alias("cites")).unionByName(edges.select(F.col("src").alias("id"), F.lit(1).alias("cites")))
     ranks = cites.groupBy("id").agg(F.lit(teleport).alias("rank"), F.max("cites").alias("cites")).checkpoint(eager=True)
     trans = prepare_transitions(edges, (), None, hot_threshold, ranks.select("id", F.lit(0.0).alias("weight")))
