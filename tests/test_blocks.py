@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from graphs import make_graph
-from linkrank.operators import pagerank as p
+from linkrank.operators import pagerank as p, together
 from linkrank.operators.blocks import lay_out_links
 
 
@@ -30,6 +30,18 @@ def test_blocks_give_the_same_ranks(graph, mode, monkeypatch):
     assert ranks(p.pagerank(graph, mode, iterations=3, hot_threshold=30)) == pytest.approx(expected, rel=1e-12)
 
 
+@pytest.mark.parametrize("n", [31, 12])
+def test_blocks_rank_all_modes_together(graph, n, monkeypatch):
+    # With n = 12, ids outside 0..n-1 cite, which mode dense doesn't allow.
+    modes = [m for m in p.MODES if n == 31 or m != "dense"]
+    expected = {m: ranks(p.pagerank(graph, m, iterations=3, n=n)) for m in modes}
+    monkeypatch.setattr(p, "MANY_LINKS", 0)
+    monkeypatch.setattr(together, "prepare_transitions", None)
+    rows = together.pagerank_modes(graph, modes, iterations=3, n=n, hot_threshold=30).collect()
+    for m in modes:
+        assert {row["id"]: row[m] for row in rows if row[m] is not None} == pytest.approx(expected[m], rel=1e-12)
+
+
 def test_blocks_converge_to_the_same_ranks(graph, monkeypatch):
     expected = ranks(p.pagerank_until_converged(graph, damping=0.2))
     monkeypatch.setattr(p, "MANY_LINKS", 0)
