@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from graphs import make_graph
-from linkrank.operators import pagerank as p, together
+from linkrank.operators import cycles, pagerank as p, together
 from linkrank.operators.blocks import lay_out_links
 
 
@@ -58,3 +58,25 @@ def test_a_block_sends_one_sum_per_target_and_splits_a_source_with_many_links(sp
     state = blocks.step(blocks.vectors(spark.range(400).select("id", F.lit(1.0).alias("rank")), ["rank"]), lambda sums, *_: (sums, []))
     assert ranks(blocks.rows(state, ["rank"])) == {0: 199.5} | dict.fromkeys(range(1, 400), 0.5)
     blocks.release()
+
+
+def test_blocks_find_the_same_circles(spark, monkeypatch):
+    # Three circles apart, with ways in and out, which one search finds.
+    edges = [(i, (i + 1) % 9) for i in range(9)] * 2 + [(20, 21), (21, 22), (22, 20), (30, 0), (21, 40), (50, 51), (51, 50), (7, 7), (None, 3)]
+    table = spark.createDataFrame(edges, "src long, dst long")
+    expected = {(i, 0, 9) for i in range(9)} | {(i, 20, 3) for i in (20, 21, 22)} | {(50, 50, 2), (51, 50, 2)}
+    monkeypatch.setattr(p, "MANY_LINKS", 20)
+    monkeypatch.setattr(cycles, "prepare_transitions", None)
+    assert {tuple(row) for row in cycles.citation_circles(table).collect()} == expected
+
+
+def test_blocks_leave_links_for_another_search(spark, monkeypatch):
+    # 10 and 11 cite each other between two larger circles, as do 12 and 13.
+    larger = [(a, b) for start in (0, 20) for a in range(start, start + 4) for b in range(start, start + 4)]
+    edges = larger + [(0, 10), (10, 11), (11, 10), (11, 12), (12, 13), (13, 12), (13, 20)]
+    table = spark.createDataFrame(edges, "src long, dst long")
+    monkeypatch.setattr(p, "MANY_LINKS", 20)
+    circles, left = cycles._search_in_blocks(table, 2)
+    assert {(10, 11), (11, 10), (12, 13), (13, 12)} <= {tuple(row) for row in left.collect()} < set(edges)
+    found = {tuple(row) for row in cycles.citation_circles(table).collect()}
+    assert found == {(i, s, 4) for s in (0, 20) for i in range(s, s + 4)} | {(10, 10, 2), (11, 10, 2), (12, 12, 2), (13, 12, 2)}
