@@ -3,12 +3,16 @@ hubs cite."""
 
 from __future__ import annotations
 
+import numpy as np
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.operators.blocks import lay_out_links
 from linkrank.operators.graph import Graph, vertex_ids
-from linkrank.operators.pagerank import Checkpointer, Transitions, prepare_transitions, propagate_step
+from linkrank.operators.pagerank import Checkpointer, Transitions, has_many_links, prepare_transitions, propagate_step
 from linkrank.operators.skew import join_group_values
+from linkrank.sources.storage import shared_dir
 
 
 def _counted_links(edges: DataFrame) -> Transitions:
@@ -18,6 +22,26 @@ def _counted_links(edges: DataFrame) -> Transitions:
     return prepare_transitions(edges, pairs=join_group_values(pairs, fanout, ["src"], "fanout"))
 
 
+def _scores_in_blocks(graph: Graph, rounds: int) -> DataFrame:
+    """`hubs_and_authorities` for a graph with many links, before the division."""
+    shared_dir(graph.spark)
+    edges = graph.edges.select("src", "dst")
+    ids = vertex_ids(graph).persist(StorageLevel.MEMORY_AND_DISK)
+    # Both have the same ids in the same blocks, so they take each other's states.
+    citing, cited = lay_out_links(ids, edges), lay_out_links(ids, edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    summed = lambda sums, *_: (sums, [])
+    try:
+        hubs = citing.fill(lambda ids, _: np.ones(len(ids)))
+        for _ in range(rounds):
+            authorities = citing.step(hubs, summed).checkpoint()
+            hubs = cited.step(authorities, summed).checkpoint()
+        return citing.gather([hubs, authorities], ["hub", "authority"], lambda scores, *_: [s[0] for s in scores]).checkpoint()
+    finally:
+        for held in (citing, cited):
+            held.release()
+        ids.unpersist()
+
+
 def hubs_and_authorities(graph: Graph, rounds: int = 10) -> DataFrame:
     """(`id`, `hub`, `authority`) for every vertex, after one round or more.
 
@@ -31,6 +55,10 @@ def hubs_and_authorities(graph: Graph, rounds: int = 10) -> DataFrame:
     two score tables. The edges of a very long reference list and of a very
     often cited work are split over several tasks."""
     edges = graph.edges.select("src", "dst")
+    if has_many_links(edges):
+        scores = _scores_in_blocks(graph, rounds)
+        totals = scores.agg(F.sum("hub").alias("hub"), F.sum("authority").alias("authority")).first()
+        return scores.select("id", *[(F.col(name) / F.lit(totals[name] or 1.0)).alias(name) for name in ("hub", "authority")])
     ids = vertex_ids(graph)
     citing, cited = _counted_links(edges), _counted_links(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     ckpt = Checkpointer(graph.spark, 2)

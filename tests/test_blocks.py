@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from graphs import make_graph
-from linkrank.operators import cycles, pagerank as p, together
+from linkrank.operators import cycles, hits, pagerank as p, together
 from linkrank.operators.blocks import lay_out_links
 
 
@@ -60,6 +60,15 @@ def test_a_block_sends_one_sum_per_target_and_splits_a_source_with_many_links(sp
     blocks.release()
 
 
+def test_blocks_give_the_same_hubs_and_authorities(graph, monkeypatch):
+    scores = lambda: {row["id"]: pytest.approx((row["hub"], row["authority"]), rel=1e-10) for row in hits.hubs_and_authorities(graph, 2).collect()}
+    expected = scores()
+    monkeypatch.setattr(p, "MANY_LINKS", 0)
+    monkeypatch.setattr(hits, "prepare_transitions", None)
+    found = {row["id"]: (row["hub"], row["authority"]) for row in hits.hubs_and_authorities(graph, 2).collect()}
+    assert found == expected
+
+
 def test_blocks_find_the_same_circles(spark, monkeypatch):
     # Three circles apart, with ways in and out, which one search finds.
     edges = [(i, (i + 1) % 9) for i in range(9)] * 2 + [(20, 21), (21, 22), (22, 20), (30, 0), (21, 40), (50, 51), (51, 50), (7, 7), (None, 3)]
