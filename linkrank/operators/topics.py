@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.operators.graph import Graph
 from linkrank.operators.ordering import top_k_per_key, with_labels
-from linkrank.operators.pagerank import DEFAULT_DAMPING, DEFAULT_ITERATIONS, linked_ranks, prepare_transitions
+from linkrank.operators.pagerank import DEFAULT_DAMPING, DEFAULT_ITERATIONS, has_many_links, lay_out_graph, linked_ranks, prepare_transitions
 from linkrank.operators.snapshots import even_out_rounding
 from linkrank.operators.together import long_form
 from linkrank.sources.storage import shared_dir
@@ -29,6 +30,8 @@ def ranks_from_seeds(
     added up. That equals ranking the whole graph with these inflows, but a step
     touches only ids that the seeds reach. Others have no row."""
     shared_dir(edges.sparkSession)
+    if names and has_many_links(edges):
+        return _seeded_in_blocks(edges, seeds, names, damping, iterations)
     trans = prepare_transitions(edges.select("src", "dst"))
     try:
         waves = [seeds.select("id", *names).checkpoint()]
@@ -44,6 +47,25 @@ def ranks_from_seeds(
     return every.groupBy("id").agg(*[F.sum(name).alias(name) for name in names])
 
 
+def _seeded_in_blocks(edges: DataFrame, seeds: DataFrame, names: Sequence[str], damping: float, iterations: int) -> DataFrame:
+    """`ranks_from_seeds` for a graph with many links."""
+    laid_out = lay_out_graph(Graph(seeds.select("id"), edges), 0)
+    blocks = laid_out.blocks
+    start = laid_out.ids.select("id").join(seeds.select("id", *names), "id", "left").na.fill(0.0, list(names))
+
+    def finish(waves, ids, fixed):
+        total = sum(waves)
+        return np.where(total > 0, total, np.nan)
+
+    try:
+        waves = [blocks.vectors(start, names).checkpoint()]
+        for _ in range(iterations):
+            waves.append(blocks.step(waves[-1], lambda sums, *_: (damping * sums, []), columns=len(names)).checkpoint())
+        return blocks.gather(waves, names, finish).where(F.coalesce(*names).isNotNull()).checkpoint()
+    finally:
+        laid_out.unpersist()
+
+
 def topic_reading_lists(
     graph: Graph, topics: Sequence[str], k: int = 10, damping: float = DEFAULT_DAMPING, iterations: int = DEFAULT_ITERATIONS
 ) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from graphs import make_graph
-from linkrank.operators import cycles, hits, pagerank as p, together
+from linkrank.operators import cycles, hits, pagerank as p, together, topics
 from linkrank.operators.blocks import lay_out_links
 
 
@@ -89,3 +89,12 @@ def test_blocks_leave_links_for_another_search(spark, monkeypatch):
     assert {(10, 11), (11, 10), (12, 13), (13, 12)} <= {tuple(row) for row in left.collect()} < set(edges)
     found = {tuple(row) for row in cycles.citation_circles(table).collect()}
     assert found == {(i, s, 4) for s in (0, 20) for i in range(s, s + 4)} | {(10, 10, 2), (11, 10, 2), (12, 12, 2), (13, 12, 2)}
+
+
+def test_blocks_give_the_same_ranks_from_seeds(graph, monkeypatch):
+    seeds = graph.spark.createDataFrame([(3, 0.1, None), (5, 0.2, 0.3), (99, None, 0.4)], "id long, a double, b double")
+    listed = lambda: {row["id"]: (row["a"] or 0.0, row["b"] or 0.0) for row in topics.ranks_from_seeds(graph.edges, seeds, ["a", "b"], iterations=3).collect()}
+    expected = listed()
+    monkeypatch.setattr(p, "MANY_LINKS", 0)
+    monkeypatch.setattr(topics, "prepare_transitions", None)
+    assert listed() == {i: pytest.approx(both, rel=1e-12) for i, both in expected.items()}
